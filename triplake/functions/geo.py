@@ -9,16 +9,21 @@ from triplake.schema import Box
 
 
 def point_in_box(lon: Column, lat: Column, box: Box) -> Column:
-    """True when both coordinates lie in the box, bounds included.
+    """Both coordinates in the box, bounds included.
 
-    Null (and NaN) coordinates are outside; the result is never null.
+    Null for a null coordinate, which a filter treats as outside; NaN is
+    outside. Kept as plain comparisons so that Parquet scans can skip row
+    groups with them.
     """
-    inside = lon.between(box.min_lon, box.max_lon) & lat.between(box.min_lat, box.max_lat)
-    return F.coalesce(inside, F.lit(False))
+    return lon.between(box.min_lon, box.max_lon) & lat.between(box.min_lat, box.max_lat)
 
 
 def in_box(box: Box, on: str = "pickup") -> Column:
-    """Box test on a trip row: ``pickup``, ``dropoff``, ``both`` or ``either``."""
+    """Box predicate on a trip row: ``pickup``, ``dropoff``, ``both`` or ``either``.
+
+    For use in filters; wrap in ``F.coalesce(..., F.lit(False))`` where a
+    never-null flag is needed.
+    """
     pickup = point_in_box(F.col("pickup_longitude"), F.col("pickup_latitude"), box)
     dropoff = point_in_box(F.col("dropoff_longitude"), F.col("dropoff_latitude"), box)
     if on == "pickup":

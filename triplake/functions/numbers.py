@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-# White space removed from both ends of a cell: space, tab, LF, VT, FF, CR.
-WHITE_SPACE = " \t\n\x0b\x0c\r"
+# White space removed from both ends of a cell: the Unicode White_Space
+# characters (tab, LF, VT, FF, CR, space, NEL, no-break space, ogham space
+# mark, en quad to hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space, ideographic space).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(c: Column) -> Column:
