@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triplake.functions.numbers import strict_double
 from triplake.schema import DOUBLE_FIELDS, TAXI_EVENT, TEXT_FIELDS, TRIP_FIELDS, TRIP_SCHEMA, TRIP_TEXT_SCHEMA
@@ -60,6 +61,23 @@ def _nested(json_type: Column) -> Column:
     return json_type.startswith("OBJECT") | json_type.startswith("ARRAY")
 
 
+def _variant_faults(text: Column) -> Column:
+    """Exact fault test by JSON types (see ``payload_faults``)."""
+    v = F.try_parse_json(text)
+    not_object = v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT")
+    wrong = F.lit(False)
+    for f in DOUBLE_FIELDS:
+        t = _json_type(v, f)
+        bad_string = (t == F.lit("STRING")) & (F.variant_get(v, f"$.{f}", "string") != F.lit("NaN"))
+        wrong = wrong | F.coalesce(bad_string | _nested(t), F.lit(False))
+    for f in TEXT_FIELDS:
+        wrong = wrong | F.coalesce(_nested(_json_type(v, f)), F.lit(False))
+    return not_object | wrong
+
+
+_CHECK_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType(), True)])
+
+
 def payload_faults(text: Column) -> Column:
     """True when a non-empty payload does not fit the trip schema.
 
@@ -67,18 +85,21 @@ def payload_faults(text: Column) -> Column:
     string other than ``"NaN"``, an object or an array in a double field,
     or an object or array in a text field. Null and empty payloads and
     unknown or differently cased names are no fault.
+
+    Spark's permissive decoder screens every row cheaply: it flags bad JSON
+    and mistyped doubles as corrupt. Only rows it flags, rows whose text
+    fields look like nested JSON, and rows with a NaN or infinite double
+    (which a quoted string can produce) are then typed exactly through the
+    variant parser.
     """
-    v = F.try_parse_json(text)
-    not_object = v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT")
-    wrong = F.lit(False)
-    for f in DOUBLE_FIELDS:
-        t = _json_type(v, f)
-        is_string = t == F.lit("STRING")
-        bad_string = is_string & (F.variant_get(v, f"$.{f}", "string") != F.lit("NaN"))
-        wrong = wrong | F.coalesce(bad_string | _nested(t), F.lit(False))
+    parsed = F.from_json(text, _CHECK_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    suspicious = parsed.getField("_corrupt_record").isNotNull()
     for f in TEXT_FIELDS:
-        wrong = wrong | F.coalesce(_nested(_json_type(v, f)), F.lit(False))
-    return (F.length(text) > 0) & (not_object | wrong)
+        suspicious = suspicious | F.coalesce(F.substring(parsed.getField(f), 1, 1).isin("{", "["), F.lit(False))
+    for f in DOUBLE_FIELDS:
+        x = parsed.getField(f)
+        suspicious = suspicious | F.coalesce(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(False))
+    return (F.length(text) > 0) & F.when(suspicious, _variant_faults(text)).otherwise(F.lit(False))
 
 
 def quarantine_events(messages: DataFrame) -> DataFrame:
