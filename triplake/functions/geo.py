@@ -35,3 +35,20 @@ def in_box(box: Box, on: str = "pickup") -> Column:
     if on == "either":
         return pickup | dropoff
     raise ValueError(f"on must be pickup, dropoff, both or either, not {on!r}")
+
+
+# Mean Earth radius in kilometres (IUGG).
+EARTH_RADIUS_KM = 6371.0088
+
+
+def haversine_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Great-circle distance between two points, in kilometres."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dp, dl = F.radians(lat2 - lat1), F.radians(lon2 - lon1)
+    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
+def trip_distance_km() -> Column:
+    """Straight-line distance from pickup to dropoff of a trip row."""
+    return haversine_km(F.col("pickup_longitude"), F.col("pickup_latitude"), F.col("dropoff_longitude"), F.col("dropoff_latitude"))

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.functions.dates import pickup_timestamp, ride_date
+from triplake.functions.dates import iso_week_label, pickup_timestamp, ride_date, utc_date
+from triplake.functions.geo import trip_distance_km
 from triplake.operators.trips import label_week
 
 MEASURES = ["total_rides", "total_revenue", "avg_ticket", "avg_passenger"]
@@ -66,6 +67,39 @@ def revenue_by_location(trips: DataFrame, cell_degrees: float = 0.01) -> DataFra
     return revenue_by(trips, cell("pickup_longitude").alias("cell_lon"), cell("pickup_latitude").alias("cell_lat"))
 
 
+def revenue_by_distance(trips: DataFrame, band_km: float = 1.0) -> DataFrame:
+    """Revenue by straight-line trip distance band: ``floor(km / band_km)``.
+
+    Adds the mean distance of each band. Meant for clean trips (valid
+    coordinates); a null coordinate gives a null band.
+    """
+    km = trip_distance_km()
+    banded = trips.withColumn("_km", km).withColumn("distance_band", F.floor(F.col("_km") / F.lit(band_km)).cast("bigint"))
+    return banded.groupBy("distance_band").agg(*revenue_measures(), F.avg("_km").alias("avg_distance_km"))
+
+
+def route_revenue(clean: DataFrame, cell_degrees: float = 0.01) -> DataFrame:
+    """Weekly revenue per route: ISO week of the pickup, pickup grid cell and
+    dropoff grid cell. Expects clean trips (with ``pickup_ts``).
+
+    The group count grows with the data (routes by weeks), so this is a
+    full hash shuffle; the partial aggregate still collapses a busy route,
+    such as the taxi rank's, before it.
+    """
+
+    def cell(c: str) -> Column:
+        return F.floor(F.col(c) / F.lit(cell_degrees)).cast("bigint")
+
+    return revenue_by(
+        clean,
+        iso_week_label(utc_date(F.col("pickup_ts"))).alias("week_of_year"),
+        cell("pickup_longitude").alias("pickup_cell_lon"),
+        cell("pickup_latitude").alias("pickup_cell_lat"),
+        cell("dropoff_longitude").alias("dropoff_cell_lon"),
+        cell("dropoff_latitude").alias("dropoff_cell_lat"),
+    )
+
+
 def rank_order() -> list[Column]:
     """Revenue first, then mean passengers, both descending with NaN first
     and null last, then the label ascending so that full ties are stable."""

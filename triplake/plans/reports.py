@@ -168,6 +168,16 @@ def clean_weekly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return revenue.weekly_revenue(quality.clean_trips(ride_records(spark, root)), "iso")
 
 
+def revenue_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Clean-trip revenue by straight-line distance in whole kilometres."""
+    return revenue.revenue_by_distance(quality.clean_trips(ride_records(spark, root)), 1.0)
+
+
+def route_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Clean-trip weekly revenue per pickup-cell to dropoff-cell route."""
+    return revenue.route_revenue(quality.clean_trips(ride_records(spark, root)), 0.01)
+
+
 # Quality
 
 
