@@ -21,7 +21,7 @@ def filter_pickup_range(trips: DataFrame, start: str, end: str, compare: str = "
     """Keep trips picked up between ``start`` and ``end``.
 
     ``compare="text"`` compares ``pickup_datetime`` with the bounds as
-    strings, by code point, the way the original ingest did: a time on a
+    strings, by code point (the ingest's default): a time on a
     date-only end day sorts after the end and drops, padded text sorts
     before digits. ``compare="date"`` compares the ride date with the two
     dates and keeps both end days whole. Null pickups drop in both.
@@ -58,7 +58,7 @@ def add_ride_date(trips: DataFrame, name: str = "ride_date") -> DataFrame:
 def label_week(trips: DataFrame, style: str = "calendar") -> DataFrame:
     """Add ``week_of_year`` from the written ride date.
 
-    ``calendar`` (the original report's label) joins the calendar year to
+    ``calendar`` (the gold report's label) joins the calendar year to
     the unpadded ISO week, so 2012-12-31 is ``2012-1`` and a null date is
     ``''``; ``iso`` uses the ISO week-numbering year and a two-digit week
     (``2013-01``) and leaves null dates null.
