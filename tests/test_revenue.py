@@ -108,3 +108,34 @@ def test_revenue_by_location_cells(spark):
     ).withColumn("passenger_count", F.lit(1.0))
     cells = {(r["cell_lon"], r["cell_lat"]) for r in revenue.revenue_by_location(df).collect()}
     assert cells == {(-7398, 4075), (0, 0), (None, 4070)}
+
+
+def test_distance_bands_match_haversine(spark):
+    from triplake.functions.geo import EARTH_RADIUS_KM
+
+    points = [(-73.98, 40.75, -73.96, 40.77), (-73.99, 40.74, -73.78, 40.64), (-74.0, 40.7, -74.0, 40.7)]
+    rows = [(f"k{i}", 10.0, "2012-01-02 00:00:00 UTC", *p, 1.0) for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows, edge_trips(spark).schema)
+
+    def km(lon1, lat1, lon2, lat2):
+        p1, p2 = math.radians(lat1), math.radians(lat2)
+        a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+        return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(a))
+
+    want = {}
+    for p in points:
+        want.setdefault(math.floor(km(*p)), []).append(km(*p))
+    got = {r["distance_band"]: r for r in revenue.revenue_by_distance(df).collect()}
+    assert set(got) == set(want)
+    for band, kms in want.items():
+        assert got[band]["total_rides"] == len(kms)
+        assert math.isclose(got[band]["avg_distance_km"], sum(kms) / len(kms), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_route_revenue_groups_by_week_and_cells(spark):
+    from triplake.operators import quality
+
+    routes = revenue.route_revenue(quality.clean_trips(edge_trips(spark))).collect()
+    assert sum(r["total_rides"] for r in routes) == 6
+    keyed = {(r["week_of_year"], r["pickup_cell_lon"], r["pickup_cell_lat"]): r["total_rides"] for r in routes}
+    assert keyed[("2013-01", -7396, 4078)] == 1

@@ -119,12 +119,16 @@ def latest_per_key(decoded: DataFrame) -> DataFrame:
 
     ``max_by`` is an ordinary aggregate with a partial phase, so a key with
     very many versions is reduced on the map side instead of being sorted
-    in one task as a window would.
+    in one task as a window would. Null keys are dropped after the
+    aggregate, through a per-group flag: a filter on the key itself would
+    be pushed below the decoder and make Spark parse every payload twice.
     """
     order = F.struct("timestamp", "partition", "offset")
     payload = F.struct(*[F.col(f) for f in TRIP_FIELDS if f != "key"])
-    latest = decoded.where(F.col("key").isNotNull()).groupBy("key").agg(F.max_by(payload, order).alias("t"))
-    return latest.select("key", *[F.col(f"t.{f}").alias(f) for f in TRIP_FIELDS if f != "key"])
+    latest = decoded.groupBy("key").agg(
+        F.max_by(payload, order).alias("t"), F.max(F.col("key").isNotNull()).alias("_keyed")
+    )
+    return latest.where(F.col("_keyed")).select("key", *[F.col(f"t.{f}").alias(f) for f in TRIP_FIELDS if f != "key"])
 
 
 def replayed_events(messages: DataFrame) -> DataFrame:

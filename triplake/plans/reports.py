@@ -246,6 +246,30 @@ def weekly_revenue_from_star(spark: SparkSession, root: str) -> DataFrame:
     return star.weekly_revenue_from_star(fact, calendar)
 
 
+# Spark SQL over the lake
+
+# Monthly revenue by processing month, over the silver rows registered as
+# the view ``silver``: rides, revenue, mean fare and the share of rows whose
+# pickup text has no readable ride date.
+LAKE_MONTHLY_SQL = """
+SELECT PROCESS_YEAR, PROCESS_MONTH,
+       count(*) AS total_rides,
+       sum(fare_amount) AS total_revenue,
+       avg(fare_amount) AS avg_ticket,
+       avg(CASE WHEN ride_date IS NULL THEN 1.0 ELSE 0.0 END) AS unreadable_share
+FROM silver
+GROUP BY PROCESS_YEAR, PROCESS_MONTH
+"""
+
+
+def query_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Run Spark SQL over the silver rows registered as a view."""
+    silver = work_dir(spark, "lake-views")
+    rows = landed_rides(spark, root).withColumn("ride_date", ride_date(F.col("pickup_datetime")))
+    rows.write.mode("overwrite").parquet(silver)
+    return jobs.query_lake(spark, {"silver": silver}, LAKE_MONTHLY_SQL)
+
+
 # Silver and gold layers
 
 

@@ -42,19 +42,45 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
+def start_with_partitions(writer: DataStreamWriter, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a query, fixing its state partition count when given.
+
+    A stateful query takes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` at its first start and keeps it in the
+    checkpoint for life. The query copies the session's settings when it
+    starts, so the setting is changed only around ``start``.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_complete_table(
-    aggregate: DataFrame, out_path: str, checkpoint: str, trigger: str | None = None, fmt: str = "parquet"
+    aggregate: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    fmt: str = "parquet",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregate in complete mode and replace a table with the
     whole result on every trigger.
 
     The state holds one row per group and the emitted table is rewritten
     whole, so each micro-batch write is idempotent: a batch replayed after a
-    failure writes the same table again.
+    failure writes the same table again. Input is aggregated partially on
+    each micro-batch's partitions before the state shuffle, so a small
+    ``state_partitions`` suffices for calendar-sized state at any input rate.
     """
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(out_path)
 
     writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
-    return with_trigger(writer, trigger).start()
+    return start_with_partitions(with_trigger(writer, trigger), aggregate.sparkSession, state_partitions)
