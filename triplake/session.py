@@ -41,20 +41,22 @@ def build_session(app_name: str = "triplake", master: str | None = None, conf: d
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this application's tables and checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a
-    local session gets a fresh temporary folder (registered as the
-    checkpoint folder); a cluster session must set it.
+    Reads ``spark.checkpoint.dir`` from the session, then the context's
+    checkpoint folder. When neither is set, a local session gets a fresh
+    temporary folder (registered as the checkpoint folder, so later calls
+    reuse it); a cluster session must set one.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="triplake-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="triplake-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
