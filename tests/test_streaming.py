@@ -84,3 +84,22 @@ def test_live_location_filter_appends_kept_rows(spark, tmp_dir):
     rows = live.live_location_rows(read_topic_stream(spark, topic, max_per_trigger=1))
     live.start_append_files(spark, rows, out, os.path.join(tmp_dir, "ck")).awaitTermination()
     assert sorted(r["key"] for r in spark.read.parquet(out).collect()) == ["t01", "t02", "t03", "t04", "t07", "t08", "t10", "t11", "t12"]
+
+
+def test_bronze_csv_to_gold_equals_batch_report(spark, tmp_dir):
+    """The whole flow, CSV folder -> topic -> silver -> gold, gives the same
+    weekly report as the batch report over the CSV rows in range."""
+    from tests.test_bronze import _write
+    from triplake.operators.trips import filter_pickup_range
+    from triplake.sources.bronze import read_bronze_csv
+
+    bronze = os.path.join(tmp_dir, "bronze")
+    os.makedirs(bronze)
+    _write(bronze)
+    topic = Transport.folder(os.path.join(tmp_dir, "topic"))
+    report = jobs.bronze_to_events(spark, bronze, topic)
+    assert report.events_sent == 9 and not report.failed
+    silver, gold = os.path.join(tmp_dir, "silver"), os.path.join(tmp_dir, "gold")
+    out = jobs.messages_to_gold(spark, topic, silver, gold, os.path.join(tmp_dir, "ck"), "2013-01-01", "2013-06-30", "2015-01-05")
+    batch = jobs.weekly_report(filter_pickup_range(read_bronze_csv(spark, bronze), "2013-01-01", "2013-06-30"))
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [tuple(r) for r in batch.collect()]

@@ -19,8 +19,10 @@ from pyspark.sql import SparkSession
 def build_session(app_name: str = "triplake", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on and the UTC time zone.
 
-    AQE coalesces small shuffle partitions, splits skewed ones and turns
-    joins into broadcasts when a side proves small at run time.
+    AQE coalesces small shuffle partitions toward the advisory size, splits
+    skewed ones and turns joins into broadcasts when a side proves small at
+    run time. Scans split files into ``maxPartitionBytes`` pieces, so task
+    count follows input size; ``conf`` overrides any of these.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +31,8 @@ def build_session(app_name: str = "triplake", master: str | None = None, conf: d
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "128m",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
