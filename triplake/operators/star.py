@@ -56,7 +56,8 @@ def calendar_rows(dates: DataFrame) -> DataFrame:
 
 
 def calendar_dimension(clean: DataFrame) -> DataFrame:
-    """One row per distinct pickup date of the clean trips."""
+    """One row per distinct pickup date of the clean trips (or of fact rows:
+    anything with ``pickup_ts``)."""
     return calendar_rows(clean.select(utc_date(F.col("pickup_ts")).alias("ride_date")).distinct())
 
 

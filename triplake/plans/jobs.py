@@ -149,10 +149,14 @@ def quality_split(trips: DataFrame, clean_path: str, reject_path: str) -> None:
 
 
 def build_star(trips: DataFrame, fact_path: str, calendar_path: str) -> None:
-    """Write the gold trip fact and calendar dimension from bronze trips."""
-    clean = quality.clean_trips(trips)
-    star.trip_fact(clean).write.mode("overwrite").parquet(fact_path)
-    star.calendar_dimension(clean).coalesce(1).write.mode("overwrite").parquet(calendar_path)
+    """Write the gold trip fact and calendar dimension from bronze trips.
+
+    The rules run once, for the fact; the calendar is then derived from the
+    written fact, reading only its ``pickup_ts`` column.
+    """
+    star.trip_fact(quality.clean_trips(trips)).write.mode("overwrite").parquet(fact_path)
+    fact = trips.sparkSession.read.parquet(fact_path)
+    star.calendar_dimension(fact).coalesce(1).write.mode("overwrite").parquet(calendar_path)
 
 
 def query_lake(spark: SparkSession, tables: dict[str, str], sql: str, fmt: str = "parquet") -> DataFrame:
