@@ -18,8 +18,8 @@ def _plan(df):
 
 def _two_days(spark, root):
     t = edge_trips(spark)
-    lake.append_silver(stamp_processing_date(t, "2015-01-05"), root)
-    lake.append_silver(stamp_processing_date(t.limit(3), "2015-01-06"), root)
+    lake.append_silver_batch(stamp_processing_date(t, "2015-01-05"), root)
+    lake.append_silver_batch(stamp_processing_date(t.limit(3), "2015-01-06"), root)
 
 
 def test_read_silver_day_prunes_partitions(spark, tmp_dir):

@@ -31,7 +31,7 @@ def encode_events(trips: DataFrame) -> DataFrame:
     return trips.select(encode_trip().alias("value"))
 
 
-def payload_text(messages: DataFrame) -> DataFrame:
+def payload_to_text(messages: DataFrame) -> DataFrame:
     """Topic records with the payload as UTF-8 text; key and type dropped."""
     return messages.select(
         "topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value")

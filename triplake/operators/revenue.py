@@ -55,6 +55,16 @@ def revenue_by_ride_hour(trips: DataFrame) -> DataFrame:
     return revenue_by(trips, hour_of(pickup_timestamp(F.col("pickup_datetime"))).alias("ride_hour"))
 
 
+def revenue_by_ride_time(trips: DataFrame, grain: str = "day") -> DataFrame:
+    """Revenue by the ride's own time: ``grain="day"`` (written ride date) or
+    ``"hour"`` (UTC hour of the readable pickup time)."""
+    if grain == "day":
+        return revenue_by_ride_day(trips)
+    if grain == "hour":
+        return revenue_by_ride_hour(trips)
+    raise ValueError(f"grain must be day or hour, not {grain!r}")
+
+
 def revenue_by_location(trips: DataFrame, cell_degrees: float = 0.01) -> DataFrame:
     """Revenue by pickup grid cell: ``floor(coordinate / cell_degrees)``.
 

@@ -16,14 +16,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triplake.operators import events as ev
 from triplake.operators import quality, revenue, star
 from triplake.operators.trips import filter_pickup_range, label_week, stamp_processing_date
-from triplake.schema import GOLD_FIELDS, PROCESS_COLUMNS, SILVER_SCHEMA
+from triplake.schema import GOLD_FIELDS, PROCESS_COLUMNS, SILVER_SCHEMA, TAXI_EVENT
 from triplake.sources import lake
-from triplake.sources.bronze import read_bronze_csv
-from triplake.sources.transport import PublishReport, Transport, publish
+from triplake.sources.bronze import read_bronze_cells, read_bronze_csv
+from triplake.sources.transport import PublishReport, Transport, publish, read_topic
 from triplake.streaming.ingest import start_events_to_silver
 
 
@@ -36,6 +37,23 @@ def bronze_to_events(spark: SparkSession, bronze_path: str, transport: Transport
     return publish(ev.encode_events(read_bronze_csv(spark, bronze_path)), transport)
 
 
+def csv_to_raw_events(
+    spark: SparkSession, bronze_path: str, transport: Transport | None = None, event_type: str = TAXI_EVENT
+) -> DataFrame:
+    """Untyped events from the bronze folder: each row a JSON object of its
+    cells as text under the header's names, tagged with ``event_type``.
+
+    With a transport, the events are published (the type as message key)
+    and the published events are returned, read back.
+    """
+    raw = ev.raw_events(read_bronze_cells(spark, bronze_path), event_type)
+    if transport is None:
+        return raw
+    publish(raw.withColumnRenamed("event_type", "key"), transport)
+    back = read_topic(spark, transport)
+    return back.select(F.col("key").cast("string").alias("event_type"), F.col("value").cast("string").alias("value"))
+
+
 def events_to_silver(
     spark: SparkSession,
     transport: Transport,
@@ -139,7 +157,7 @@ def feed_to_silver(
     feed: DataFrame, silver_root: str, start: str, end: str, run_date: dt.date | str | None = None
 ) -> None:
     """Append the feed's trips for a pickup range to a silver layout."""
-    lake.append_silver(feed_to_silver_rows(feed, start, end, run_date), silver_root)
+    lake.append_silver_batch(feed_to_silver_rows(feed, start, end, run_date), silver_root)
 
 
 def quality_split(trips: DataFrame, clean_path: str, reject_path: str) -> None:
@@ -148,7 +166,7 @@ def quality_split(trips: DataFrame, clean_path: str, reject_path: str) -> None:
     quality.reject_trips(trips).write.mode("overwrite").parquet(reject_path)
 
 
-def build_star(trips: DataFrame, fact_path: str, calendar_path: str) -> None:
+def gold_star_schema(trips: DataFrame, fact_path: str, calendar_path: str) -> None:
     """Write the gold trip fact and calendar dimension from bronze trips.
 
     The rules run once, for the fact; the calendar is then derived from the

@@ -22,7 +22,7 @@ from triplake.functions.dates import ride_date
 from triplake.operators import events as ev
 from triplake.operators import quality, revenue, star, trips
 from triplake.plans import jobs
-from triplake.schema import CITY_BOX, PROCESS_COLUMNS, SILVER_SCHEMA, TRIP_FIELDS, TRIP_SCHEMA
+from triplake.schema import CITY_BOX, PROCESS_COLUMNS, SILVER_SCHEMA, TRIP_SCHEMA
 from triplake.session import work_dir
 from triplake.sources import lake
 from triplake.sources.transport import Transport, publish, read_topic
@@ -240,7 +240,7 @@ def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
 def weekly_revenue_from_star(spark: SparkSession, root: str) -> DataFrame:
     """Build the star schema in gold, then query it."""
     base = work_dir(spark, "gold-star")
-    jobs.build_star(ride_records(spark, root), f"{base}/trip_fact", f"{base}/calendar")
+    jobs.gold_star_schema(ride_records(spark, root), f"{base}/trip_fact", f"{base}/calendar")
     fact = spark.read.parquet(f"{base}/trip_fact")
     calendar = spark.read.parquet(f"{base}/calendar")
     return star.weekly_revenue_from_star(fact, calendar)

@@ -71,7 +71,7 @@ def read_silver_days(spark: SparkSession, root: str, first: dt.date, last: dt.da
     return read_silver(spark, root, fmt).where(d.between(F.lit(first), F.lit(last)))
 
 
-def append_silver(rows: DataFrame, root: str, fmt: str = "parquet") -> None:
+def append_silver_batch(rows: DataFrame, root: str, fmt: str = "parquet") -> None:
     """Batch append of stamped trips to a silver layout.
 
     A retried append duplicates its rows; prefer the streaming ingest (whose

@@ -52,8 +52,16 @@ def start_events_to_silver(
     With the default trigger the query consumes what the topic holds and
     stops; ``trigger="continuous"`` runs until stopped.
     """
-    guard_sink_checkpoint(spark, silver_root, checkpoint)
     rows = silver_rows(read_topic_stream(spark, transport, max_per_trigger), start, end, run_date, compare)
+    return write_silver_stream(rows, silver_root, checkpoint, trigger, fmt)
+
+
+def write_silver_stream(
+    rows: DataFrame, silver_root: str, checkpoint: str, trigger: str | None = None, fmt: str = "parquet"
+) -> StreamingQuery:
+    """Append a stream of stamped silver rows to silver through the file sink,
+    partitioned by processing day, with progress in ``checkpoint``."""
+    guard_sink_checkpoint(rows.sparkSession, silver_root, checkpoint)
     writer = (
         rows.writeStream.format(fmt)
         .option("path", silver_root)
