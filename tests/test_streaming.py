@@ -103,3 +103,31 @@ def test_bronze_csv_to_gold_equals_batch_report(spark, tmp_dir):
     out = jobs.messages_to_gold(spark, topic, silver, gold, os.path.join(tmp_dir, "ck"), "2013-01-01", "2013-06-30", "2015-01-05")
     batch = jobs.weekly_report(filter_pickup_range(read_bronze_csv(spark, bronze), "2013-01-01", "2013-06-30"))
     assert [tuple(r) for r in spark.read.parquet(out).collect()] == [tuple(r) for r in batch.collect()]
+
+
+def test_live_daily_revenue_resumes_after_restart(spark, tmp_dir):
+    from triplake.operators.revenue import revenue_by_ride_day
+
+    folder, table, ck = os.path.join(tmp_dir, "topic"), os.path.join(tmp_dir, "live"), os.path.join(tmp_dir, "ck")
+    values = ev.encode_events(edge_trips(spark))
+    topic = Transport.folder(folder)
+    publish(values.limit(5).coalesce(1), topic)
+
+    def run():
+        stream = read_topic_stream(spark, topic, max_per_trigger=1)
+        start_complete_table(live.live_revenue_by_ride_day(stream), table, ck, state_partitions=4).awaitTermination()
+
+    run()
+    publish(values.subtract(values.limit(5)).coalesce(1), topic)
+    run()
+    assert _rows(spark.read.parquet(table)) == _rows(revenue_by_ride_day(edge_trips(spark)))
+
+
+def test_live_silver_stream_follows_the_sink_log(spark, tmp_dir):
+    topic = _topic_with_files(spark, os.path.join(tmp_dir, "topic"))
+    silver = os.path.join(tmp_dir, "silver")
+    jobs.events_to_silver(spark, topic, silver, os.path.join(tmp_dir, "ck"), "2012-01-01", "2012-12-31", "2015-01-05")
+    table = os.path.join(tmp_dir, "weekly")
+    stream = live.read_silver_stream(spark, silver, max_files_per_trigger=1)
+    start_complete_table(weekly_revenue(stream), table, os.path.join(tmp_dir, "ck2")).awaitTermination()
+    assert _rows(spark.read.parquet(table)) == _rows(weekly_revenue(lake.read_silver(spark, silver)))
