@@ -124,15 +124,13 @@ def write_by_ride_date(silver: DataFrame, root: str, fmt: str = "parquet") -> No
     """Rewrite silver partitioned by ``ride_date`` (null dates in the null
     partition), so that ride-date filters prune to matching directories.
 
-    Rows are range-partitioned on (ride_date, a hash of the row): each task
-    writes a contiguous run of dates, so the table has about one file per
-    date plus one per task, and a date holding a large share of all rides
-    is cut across several tasks by the hash. The hash is deterministic, so
-    a retried task writes the same rows.
+    A rebalance on ``ride_date`` shuffles each date's rows together (about
+    one file per date) in a single pass over silver; adaptive execution
+    then splits a date that holds a large share of all rides into several
+    tasks and merges small dates, so no task is handed a hot date whole.
     """
-    spread = F.xxhash64(*[F.col(c) for c in TRIP_FIELDS])
-    ordered = silver.repartitionByRange(F.col("ride_date").asc_nulls_first(), spread)
-    ordered.write.partitionBy("ride_date").mode("overwrite").format(fmt).save(root)
+    balanced = silver.hint("rebalance", "ride_date")
+    balanced.write.partitionBy("ride_date").mode("overwrite").format(fmt).save(root)
 
 
 def read_by_ride_date(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
