@@ -92,3 +92,15 @@ def test_star_query_without_broadcast_gives_the_same_rows(spark):
     a = sorted(tuple(r) for r in star.weekly_revenue_from_star(fact, calendar).collect())
     b = sorted(tuple(r) for r in star.weekly_revenue_from_star(fact, calendar, max_broadcast_days=0).collect())
     assert a == b
+
+
+def test_quality_split_writes_both_sets_in_one_pass(spark, tmp_dir):
+    import os
+
+    from triplake.plans import jobs
+
+    t = edge_trips(spark)
+    clean, rejected = jobs.quality_split(t, os.path.join(tmp_dir, "split"))
+    assert sorted(tuple(r) for r in clean.collect()) == sorted(tuple(r) for r in quality.clean_trips(t).collect())
+    got = {r["key"]: list(r["reasons"]) for r in rejected.collect()}
+    assert got == {r["key"]: list(r["reasons"]) for r in quality.reject_trips(t).collect()}

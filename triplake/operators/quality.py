@@ -78,6 +78,15 @@ def reject_trips(trips: DataFrame) -> DataFrame:
     return flag_trips(trips).where(_any_rule()).select(*TRIP_FIELDS, reasons.alias("reasons"))
 
 
+def split_trips(trips: DataFrame) -> DataFrame:
+    """Every row once, with ``status`` (``clean`` or ``rejected``),
+    ``pickup_ts`` and ``reasons`` (empty for clean rows): the clean and
+    rejected sets in one pass."""
+    reasons = F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in QUALITY_RULES]))
+    status = F.when(_any_rule(), F.lit("rejected")).otherwise(F.lit("clean"))
+    return flag_trips(trips).select(*TRIP_FIELDS, "pickup_ts", reasons.alias("reasons"), status.alias("status"))
+
+
 def _unpivot_rules(counts: DataFrame, ids: list[str]) -> DataFrame:
     return counts.unpivot(ids, QUALITY_RULES, "rule", "failed_rows")
 

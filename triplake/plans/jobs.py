@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from triplake.operators import events as ev
 from triplake.operators import quality, revenue, star
 from triplake.operators.trips import filter_pickup_range, label_week, stamp_processing_date
-from triplake.schema import GOLD_FIELDS, PROCESS_COLUMNS, SILVER_SCHEMA, TAXI_EVENT
+from triplake.schema import GOLD_FIELDS, PROCESS_COLUMNS, SILVER_SCHEMA, TAXI_EVENT, TRIP_FIELDS
 from triplake.sources import lake
 from triplake.sources.bronze import read_bronze_cells, read_bronze_csv
 from triplake.sources.transport import PublishReport, Transport, publish, read_topic
@@ -160,10 +160,19 @@ def feed_to_silver(
     lake.append_silver_batch(feed_to_silver_rows(feed, start, end, run_date), silver_root)
 
 
-def quality_split(trips: DataFrame, clean_path: str, reject_path: str) -> None:
-    """Write clean trips to silver and rejected trips, with reasons, to quarantine."""
-    quality.clean_trips(trips).write.mode("overwrite").parquet(clean_path)
-    quality.reject_trips(trips).write.mode("overwrite").parquet(reject_path)
+def quality_split(trips: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
+    """Write clean and rejected trips in one scan and one write.
+
+    Rows land under ``status=clean`` and ``status=rejected`` of
+    ``out_root``; returns (clean trips with ``pickup_ts``, rejected trips
+    with ``reasons``), read back from those two partitions.
+    """
+    quality.split_trips(trips).write.partitionBy("status").mode("overwrite").parquet(out_root)
+    spark = trips.sparkSession
+    table = spark.read.parquet(out_root)
+    clean = table.where(F.col("status") == "clean").select(*TRIP_FIELDS, "pickup_ts")
+    rejected = table.where(F.col("status") == "rejected").select(*TRIP_FIELDS, "reasons")
+    return clean, rejected
 
 
 def gold_star_schema(trips: DataFrame, fact_path: str, calendar_path: str) -> None:
