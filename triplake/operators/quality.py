@@ -153,6 +153,7 @@ def replayed_events(messages: DataFrame) -> DataFrame:
 
 
 def process_date() -> Column:
+    """The processing date from the three silver partition columns."""
     return F.make_date(*[F.col(c) for c in PROCESS_COLUMNS])
 
 

@@ -21,6 +21,7 @@ MEASURES = ["total_rides", "total_revenue", "avg_ticket", "avg_passenger"]
 
 
 def revenue_measures() -> list[Column]:
+    """Rides (all rows), revenue, mean fare and mean passengers (non-null values)."""
     return [
         F.count(F.lit(1)).alias("total_rides"),
         F.sum("fare_amount").alias("total_revenue"),

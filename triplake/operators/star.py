@@ -20,6 +20,7 @@ MAX_BROADCAST_DAYS = 1_000_000
 
 
 def date_key(d: Column) -> Column:
+    """A date as the integer yyyymmdd."""
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 

@@ -52,6 +52,7 @@ def stamp_processing_date(trips: DataFrame, run_date: dt.date | str | None = Non
 
 
 def add_ride_date(trips: DataFrame, name: str = "ride_date") -> DataFrame:
+    """Add the written ride date (see ``functions.dates.ride_date``)."""
     return trips.withColumn(name, ride_date(F.col("pickup_datetime")))
 
 

@@ -38,18 +38,22 @@ def _table(root: str, name: str) -> str:
 
 
 def ride_records(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze trips, typed, under the declared trip schema."""
     return spark.read.schema(TRIP_SCHEMA).parquet(_table(root, "ride_records"))
 
 
 def fare_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The ride topic's records (Kafka's record layout) as a batch."""
     return read_topic(spark, Transport.folder(_table(root, "fare_messages")))
 
 
 def feed_events(spark: SparkSession, root: str) -> DataFrame:
+    """The untyped server feed: event number, type, JSON data, send time."""
     return spark.read.parquet(_table(root, "feed_events"))
 
 
 def landed_rides(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows as landed, with their processing-date columns."""
     return spark.read.schema(SILVER_SCHEMA).parquet(_table(root, "landed_rides"))
 
 
@@ -57,6 +61,7 @@ def landed_rides(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_events(spark: SparkSession, root: str) -> DataFrame:
+    """Each bronze trip as one JSON event value, null fields left out."""
     return ev.encode_events(ride_records(spark, root))
 
 
@@ -68,11 +73,13 @@ def publish_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Publish bronze trips to a fresh topic folder and report events, bytes and failure."""
     topic = Transport.folder(work_dir(spark, "topic"))
     return publish(ev.encode_events(ride_records(spark, root)), topic).to_frame(spark)
 
 
 def decode_events(spark: SparkSession, root: str) -> DataFrame:
+    """Typed trip rows decoded from every topic message, with partition and offset."""
     return ev.decode_events(fare_messages(spark, root))
 
 
@@ -84,10 +91,12 @@ def decode_events_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_feed_events(spark: SparkSession, root: str) -> DataFrame:
+    """Typed trips from the feed's all-string taxi events (other event types dropped)."""
     return ev.decode_feed_events(feed_events(spark, root))
 
 
 def feed_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Append the feed's taxi events in the pickup range to a silver layout, stamped 2015-01-05."""
     silver = work_dir(spark, "silver-feed")
     jobs.feed_to_silver(feed_events(spark, root), silver, PICKUP_START, PICKUP_END, RUN_DATE)
     return lake.read_silver(spark, silver)
@@ -97,38 +106,47 @@ def feed_to_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_pickup_range_text(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze trips with pickup text between 2013-01-01 and 2013-06-30, compared as text."""
     return trips.filter_pickup_range(ride_records(spark, root), PICKUP_START, PICKUP_END, "text")
 
 
 def filter_pickup_range_date(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze trips whose written ride date lies in 2013-01-01 .. 2013-06-30, both days whole."""
     return trips.filter_pickup_range(ride_records(spark, root), PICKUP_START, PICKUP_END, "date")
 
 
 def stamp_processing_date(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze trips stamped with the ingestion date 2015-01-05."""
     return trips.stamp_processing_date(ride_records(spark, root), RUN_DATE)
 
 
 def label_week_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze trips with the calendar-year week label (2012-12-31 is 2012-1)."""
     return trips.label_week(ride_records(spark, root), "calendar")
 
 
 def label_week_iso(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze trips with the ISO week label (2012-12-31 is 2013-01)."""
     return trips.label_week(ride_records(spark, root), "iso")
 
 
 def filter_location_pickup(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze trips picked up inside the city box."""
     return trips.filter_location(ride_records(spark, root), CITY_BOX, "pickup")
 
 
 def filter_location_dropoff(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze trips dropped off inside the city box."""
     return trips.filter_location(ride_records(spark, root), CITY_BOX, "dropoff")
 
 
 def filter_location_both(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze trips with both points inside the city box."""
     return trips.filter_location(ride_records(spark, root), CITY_BOX, "both")
 
 
 def filter_location_either(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze trips with either point inside the city box."""
     return trips.filter_location(ride_records(spark, root), CITY_BOX, "either")
 
 
@@ -136,35 +154,43 @@ def filter_location_either(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly rides, revenue, mean fare and mean passengers of all bronze trips (calendar label)."""
     return revenue.weekly_revenue(ride_records(spark, root), "calendar")
 
 
 def weekly_revenue_iso(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly revenue of all bronze trips by ISO week."""
     return revenue.weekly_revenue(ride_records(spark, root), "iso")
 
 
 def rank_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly revenue rows numbered by revenue, then mean passengers, then label."""
     return revenue.rank_weeks(revenue.weekly_revenue(ride_records(spark, root), "calendar"))
 
 
 def revenue_by_ride_day(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of bronze trips by the date of the ride."""
     return revenue.revenue_by_ride_day(ride_records(spark, root))
 
 
 def revenue_by_ride_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of bronze trips by the UTC hour the ride started."""
     return revenue.revenue_by_ride_hour(ride_records(spark, root))
 
 
 def revenue_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of bronze trips by 0.01-degree pickup grid cell."""
     return revenue.revenue_by_location(ride_records(spark, root), 0.01)
 
 
 def weekly_revenue_in_box(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly revenue (calendar label) of bronze trips picked up inside the city box."""
     boxed = trips.filter_location(ride_records(spark, root), CITY_BOX, "pickup")
     return revenue.weekly_revenue(boxed, "calendar")
 
 
 def clean_weekly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly revenue by ISO week of the bronze trips that pass every quality rule."""
     return revenue.weekly_revenue(quality.clean_trips(ride_records(spark, root)), "iso")
 
 
@@ -196,26 +222,32 @@ def reject_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Number of bronze trips failing each quality rule."""
     return quality.validate_trips(ride_records(spark, root))
 
 
 def validate_by_process_day(spark: SparkSession, root: str) -> DataFrame:
+    """Quality rule failures per silver processing day, with the day's row count."""
     return quality.validate_by_process_day(landed_rides(spark, root))
 
 
 def drop_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze trips with exact repeated rows collapsed to one."""
     return quality.drop_exact_duplicates(ride_records(spark, root))
 
 
 def latest_trip_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """The last-sent version of each ride key on the topic."""
     return quality.latest_per_key(ev.decode_events(fare_messages(spark, root), ["timestamp", "partition", "offset"]))
 
 
 def replayed_events(spark: SparkSession, root: str) -> DataFrame:
+    """Topic payloads sent more than once, byte for byte, with copy counts and send times."""
     return quality.replayed_events(fare_messages(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per silver processing date: rows, rows landed over a day late, largest lag."""
     return quality.late_arrivals(landed_rides(spark, root))
 
 

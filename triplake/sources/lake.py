@@ -37,16 +37,19 @@ def object_store_conf(endpoint: str, access_key: str, secret_key: str, path_styl
 
 
 def lake_uri(bucket: str, prefix: str) -> str:
+    """An ``s3a://`` URI for a prefix in a bucket."""
     return f"s3a://{bucket}/{prefix.strip('/')}"
 
 
 def day_partition_filter(day: dt.date) -> Column:
+    """Predicate on the silver partition columns selecting one processing day."""
     return (
         (F.col("PROCESS_YEAR") == day.year) & (F.col("PROCESS_MONTH") == day.month) & (F.col("PROCESS_DAY") == day.day)
     )
 
 
 def day_path(root: str, day: dt.date) -> str:
+    """Directory of one processing day under a silver or gold root."""
     return f"{root.rstrip('/')}/PROCESS_YEAR={day.year}/PROCESS_MONTH={day.month}/PROCESS_DAY={day.day}"
 
 
@@ -117,6 +120,7 @@ def write_gold_days(reports: DataFrame, gold_root: str, fmt: str = "parquet") ->
 
 
 def read_gold(spark: SparkSession, gold_root: str, fmt: str = "parquet") -> DataFrame:
+    """All gold reports, with the processing-day columns from their directories."""
     return spark.read.format(fmt).load(gold_root)
 
 
@@ -134,5 +138,6 @@ def write_by_ride_date(silver: DataFrame, root: str, fmt: str = "parquet") -> No
 
 
 def read_by_ride_date(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Silver rewritten by ride date, with the declared schema."""
     schema = T.StructType(SILVER_SCHEMA.fields + [T.StructField("ride_date", T.DateType(), True)])
     return spark.read.schema(schema).format(fmt).load(root)
