@@ -11,7 +11,7 @@ HEADER = ",".join(TRIP_FIELDS)
 # Two small bronze files, made up for the tests: a byte-order mark, CRLF
 # endings, a quoted comma, blank lines, a repeated header, short and long
 # lines, and cells that are not numbers.
-FILE_A = "﻿" + HEADER + "\r\n" + "\r\n".join(
+FILE_A = "\ufeff" + HEADER + "\r\n" + "\r\n".join(
     [
         "k1,12.5,2013-01-02 10:00:00 UTC,-73.9,40.7,-73.8,40.6,1",
         "k2, 12.5 ,2013-01-02 10:00:00 UTC,-73.9,40.7,-73.8,40.6,2",
@@ -51,7 +51,7 @@ def _brute_force(texts):
     """Rows the bronze reader must give, computed with Python's csv module."""
     rows = []
     for text in texts:
-        lines = text.lstrip("﻿").splitlines()[1:]
+        lines = text.lstrip("\ufeff").splitlines()[1:]
         for line in lines:
             if not line.strip():
                 continue
