@@ -20,8 +20,8 @@ FILE_A = "\ufeff" + HEADER + "\r\n" + "\r\n".join(
         HEADER,
         "k4,12,5,2013-01-03 10:00:00 UTC,-73.9,40.7,-73.8,40.6,3",
         "k5,NaN,  2013-01-04 ,one,-73.98.1,,40.6",
-        "k6,１２,2013-01-05 10:00:00 UTC,-73.9,40.7,-73.8,40.6,2,extra,cells",
-        " k7 , 9.5,2013-01-06,-73.9,40.7,-73.8,40.6,1",
+        "k6,\uff11\uff12,2013-01-05 10:00:00 UTC,-73.9,40.7,-73.8,40.6,2,extra,cells",
+        " k7 ,\xa09.5,2013-01-06,-73.9,40.7,-73.8,40.6,1",
     ]
 ) + "\r\n"
 FILE_B = HEADER + "\n" + "k8,3.0,2014-01-01 00:00:00 UTC,-73.9,40.7,-73.8,40.6,1\n\n"

@@ -86,7 +86,7 @@ def test_feed_events_decode_strictly(spark):
         (1, "taxi_event", json.dumps({"key": "k1", "fare_amount": " 12.5 ", "pickup_datetime": "2013-01-02 00:00:00 UTC", "pickup_longitude": "-73.9", "pickup_latitude": "40.7", "dropoff_longitude": "", "dropoff_latitude": "12,5", "passenger_count": "NaN"})),
         (2, "taxi_event", json.dumps({"key": "", "fare_amount": "$7.00", "pickup_datetime": None, "null": ["x", "y"]})),
         (3, "heartbeat", "{}"),
-        (4, "taxi_event", json.dumps({"key": "k1", "fare_amount": " 9.5"})),
+        (4, "taxi_event", json.dumps({"key": "k1", "fare_amount": "\xa09.5"})),
     ]
     feed = spark.createDataFrame(data, "feed_seq bigint, event_type string, data string")
     rows = {r["feed_seq"]: r for r in ev.decode_feed_events(feed).collect()}

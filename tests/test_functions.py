@@ -14,7 +14,7 @@ def _one(spark, expr, value, schema="v string"):
 def test_strict_double_accepts_plain_decimals_only(spark):
     cases = {
         " 12.5 ": 12.5,
-        " 9.5": 9.5,
+        "\xa09.5": 9.5,
         "7": 7.0,
         "-3.": -3.0,
         ".5": 0.5,
@@ -25,7 +25,7 @@ def test_strict_double_accepts_plain_decimals_only(spark):
         "one": None,
         "-": None,
         "": None,
-        "１２": None,
+        "\uff11\uff12": None,
         "-73.98.1": None,
         "1d": None,
         "Infinity": None,
