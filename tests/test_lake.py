@@ -37,6 +37,7 @@ def test_read_silver_days_keeps_processing_columns(spark, tmp_dir):
     _two_days(spark, root)
     days = lake.read_silver_days(spark, root, dt.date(2015, 1, 6), dt.date(2015, 2, 1))
     assert days.count() == 3 and days.columns[-3:] == ["PROCESS_YEAR", "PROCESS_MONTH", "PROCESS_DAY"]
+    assert "make_date" in _plan(days).split("PartitionFilters")[1].split("\n")[0]
 
 
 def test_gold_rerun_replaces_only_that_day(spark, tmp_dir):
