@@ -85,3 +85,14 @@ def diff_rows(left: list[tuple], right: list[tuple], limit: int = 5) -> list[str
 
 def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
+
+
+def physical_plan(df) -> str:
+    """The physical plan as text, with scan metadata shown in full."""
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.maxMetadataStringLength")
+    conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        conf.set("spark.sql.maxMetadataStringLength", before)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.edge_rows import edge_trips
+from tests.support import physical_plan
 from triplake.functions.dates import ride_date
 from triplake.operators.trips import stamp_processing_date
 from triplake.plans import jobs
@@ -13,7 +14,7 @@ from triplake.sources import lake
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)
 
 
 def _two_days(spark, root):

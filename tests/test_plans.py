@@ -2,12 +2,12 @@ import os
 
 import pytest
 
-from tests.support import data_dir
+from tests.support import data_dir, physical_plan
 from triplake.plans import reports
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)
 
 
 @pytest.fixture(scope="module")
