@@ -95,3 +95,19 @@ def test_by_ride_date_layout_prunes_and_keeps_nulls(spark, tmp_dir):
     one_day = back.where(F.col("ride_date") == F.lit(dt.date(2012, 1, 2)))
     assert one_day.count() == 1
     assert "ride_date" in _plan(one_day).split("PartitionFilters")[1].split("]")[0]
+
+
+def test_compaction_keeps_rows_and_cuts_files(spark, tmp_dir):
+    src, silver = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "silver")
+    stamp_processing_date(edge_trips(spark), "2015-01-05").repartition(6).write.parquet(src)
+    query = (
+        spark.readStream.schema(lake.SILVER_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src).writeStream.format("parquet")
+        .option("path", silver).option("checkpointLocation", os.path.join(tmp_dir, "ck"))
+        .partitionBy("PROCESS_YEAR", "PROCESS_MONTH", "PROCESS_DAY").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    out = os.path.join(tmp_dir, "compact")
+    compacted = lake.compact_silver(spark, silver, out)
+    assert sorted(repr(tuple(r)) for r in compacted.collect()) == sorted(repr(tuple(r)) for r in lake.read_silver(spark, silver).collect())
+    day = lake.day_path(out, dt.date(2015, 1, 5))
+    assert len([f for f in os.listdir(day) if f.endswith(".parquet")]) == 1

@@ -92,6 +92,22 @@ def write_batch_dir(rows: DataFrame, root: str, batch_id: int, fmt: str = "parqu
     rows.select(*SILVER_SCHEMA.fieldNames()).write.partitionBy(*PROCESS_COLUMNS).mode("overwrite").format(fmt).save(out)
 
 
+def compact_silver(spark: SparkSession, silver_root: str, out_root: str, fmt: str = "parquet") -> DataFrame:
+    """Rewrite silver into a compacted copy with few, large files per day.
+
+    The streaming ingest leaves many small files per processing day. This
+    reads the committed files (through the sink's log), rebalances on the
+    processing day so that adaptive execution cuts each day into files near
+    the advisory partition size (a large backlog day into several, small
+    days into one), and writes a plain partitioned table. The copy holds
+    exactly the committed rows; the file sink's own table is left alone,
+    since files outside its log would be invisible to it.
+    """
+    rows = read_silver(spark, silver_root, fmt).hint("rebalance", *PROCESS_COLUMNS)
+    rows.write.partitionBy(*PROCESS_COLUMNS).mode("overwrite").format(fmt).save(out_root)
+    return read_silver(spark, out_root, fmt)
+
+
 def write_gold_day(report: DataFrame, gold_root: str, day: dt.date, fmt: str = "parquet") -> str:
     """Replace one processing day's gold report, leaving other days alone.
 
