@@ -103,3 +103,17 @@ def test_raw_events_map_every_name_to_text(spark):
     row = ev.raw_events(cells).first()
     assert row["event_type"] == "taxi_event"
     assert json.loads(row["value"]) == {"key": "a", "fare_amount": "", "passenger_count": " 1 "}
+
+
+def test_only_nan_is_accepted_as_a_quoted_number(spark):
+    payloads = [
+        '{"key":"a","fare_amount":"Infinity","passenger_count":1}',
+        '{"key":"b","fare_amount":"-NaN","passenger_count":1}',
+        '{"key":"c","fare_amount":"NaN","pickup_longitude":"+INF"}',
+        '{"key":"d","fare_amount":1e999}',
+    ]
+    rows = {r["key"]: r for r in ev.decode_events(_messages(spark, payloads)).collect()}
+    assert rows["a"]["fare_amount"] is None and rows["a"]["passenger_count"] == 1.0
+    assert rows["b"]["fare_amount"] is None
+    assert math.isnan(rows["c"]["fare_amount"]) and rows["c"]["pickup_longitude"] is None
+    assert rows["d"]["fare_amount"] == float("inf")

@@ -38,9 +38,35 @@ def payload_to_text(messages: DataFrame) -> DataFrame:
     )
 
 
+def _is_special(x: Column) -> Column:
+    return F.coalesce(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(False))
+
+
 def decode_trip(text: Column) -> Column:
-    """Parse one JSON payload into a trip struct (all fields null on failure)."""
-    return F.from_json(text, TRIP_SCHEMA)
+    """Parse one JSON payload into a trip struct (all fields null on failure).
+
+    Spark's permissive reader decodes the payload. It also reads quoted
+    ``"Infinity"``, ``"+INF"`` or ``"-NaN"`` in a double field as numbers,
+    where only ``"NaN"`` is accepted; so rows holding a NaN or infinite
+    double are typed again through the variant parser, and such strings
+    become null (a payload that is not valid JSON becomes all null). Other
+    rows never reach that branch.
+    """
+    t = F.from_json(text, TRIP_SCHEMA)
+    special = F.lit(False)
+    for f in DOUBLE_FIELDS:
+        special = special | _is_special(t.getField(f))
+    v = F.try_parse_json(text)
+    fields = []
+    for f in TRIP_FIELDS:
+        x = t.getField(f)
+        if f in DOUBLE_FIELDS:
+            quoted = _json_type(v, f) == F.lit("STRING")
+            not_nan = F.variant_get(v, f"$.{f}", "string") != F.lit("NaN")
+            x = F.when(F.coalesce(quoted & not_nan, F.lit(False)), F.lit(None).cast("double")).otherwise(x)
+        fields.append(x.alias(f))
+    exact = F.when(v.isNull(), F.lit(None).cast(TRIP_SCHEMA)).otherwise(F.struct(*fields))
+    return F.when(special, exact).otherwise(t)
 
 
 def decode_events(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
