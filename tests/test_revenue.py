@@ -139,3 +139,15 @@ def test_route_revenue_groups_by_week_and_cells(spark):
     assert sum(r["total_rides"] for r in routes) == 6
     keyed = {(r["week_of_year"], r["pickup_cell_lon"], r["pickup_cell_lat"]): r["total_rides"] for r in routes}
     assert keyed[("2013-01", -7396, 4078)] == 1
+
+
+def test_route_fare_outliers_flags_the_odd_fare(spark):
+    from triplake.operators import quality
+
+    # Made-up trips: 24 ordinary fares on one route and one fare ten times higher.
+    base = ("2012-01-02 10:00:00 UTC", -73.981, 40.751, -73.961, 40.771, 1.0)
+    rows = [(f"n{i}", 10.0 + (i % 5) * 0.5, *base) for i in range(24)] + [("odd", 120.0, *base)]
+    df = spark.createDataFrame(rows, "key string, fare_amount double, pickup_datetime string, pickup_longitude double, pickup_latitude double, dropoff_longitude double, dropoff_latitude double, passenger_count double")
+    out = revenue.route_fare_outliers(quality.clean_trips(df)).collect()
+    assert [r["key"] for r in out] == ["odd"] and out[0]["route_trips"] == 25 and out[0]["z_score"] > 3
+    assert revenue.route_fare_outliers(quality.clean_trips(df), min_trips=26).count() == 0

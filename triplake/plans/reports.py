@@ -204,6 +204,11 @@ def route_revenue(spark: SparkSession, root: str) -> DataFrame:
     return revenue.route_revenue(quality.clean_trips(ride_records(spark, root)), 0.01)
 
 
+def route_fare_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Clean trips whose fare per kilometre is over 3 standard deviations from their route's mean."""
+    return revenue.route_fare_outliers(quality.clean_trips(ride_records(spark, root)))
+
+
 # Quality
 
 
