@@ -2,14 +2,12 @@
 
 Jobs that write intermediate tables or stream checkpoints put them under
 the cluster's shared checkpoint folder (``spark.checkpoint.dir``), which
-every executor can reach and which outlives a lost executor. Only a local
-session without that setting gets a private folder under the system
-temporary directory.
+every executor can reach and which outlives a lost executor. Only a session
+in one local process may run without that setting.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,26 +44,20 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for this application's tables and checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session, then the context's
-    checkpoint folder. When neither is set, a local session gets a fresh
-    temporary folder (registered as the checkpoint folder, so later calls
-    reuse it); a cluster session must set one.
+    checkpoint folder. A cluster session must set one of them. A session that
+    runs in one local process gets a temporary checkpoint folder instead.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="triplake-"))
-    return sc.getCheckpointDir().rstrip("/")
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        if not sc.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="triplake-"))
+        root = sc.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the shared root for one run of a job."""
-    path = f"{shared_root(spark)}/triplake/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unused path under the shared root for one run of a job; whoever
+    writes there creates it."""
+    return f"{shared_root(spark)}/triplake/{name}-{uuid.uuid4().hex[:12]}"
