@@ -117,3 +117,15 @@ def test_only_nan_is_accepted_as_a_quoted_number(spark):
     assert rows["b"]["fare_amount"] is None
     assert math.isnan(rows["c"]["fare_amount"]) and rows["c"]["pickup_longitude"] is None
     assert rows["d"]["fare_amount"] == float("inf")
+
+
+def test_only_one_whole_json_object_is_decoded(spark):
+    # Made-up payloads: not JSON, or more than one object.
+    broken = ["{'key':'a'}", '{"key":"a"} trailing', '{"key":"a"}{"key":"b"}', '{"key":"a"}]', '{"key":"a"}}]', '{"key":"a"},{"key":"b"}', "   ", "null", "5"]
+    fine = ['{"fare_amount":"NaN","x":1,"x":2,"key":"dup"}', ' {"key":"a"} ', '{"key":"{a"}', '{"key":"a","fare_amount":true}', "{}"]
+    messages = _messages(spark, broken + fine)
+    rows = {r["offset"]: r for r in ev.decode_events(messages).collect()}
+    assert all(rows[i]["key"] is None for i in range(len(broken)))
+    assert [rows[len(broken) + i]["key"] for i in range(len(fine))] == ["dup", "a", "{a", "a", None]
+    assert math.isnan(rows[len(broken)]["fare_amount"])
+    assert sorted(r["offset"] for r in ev.quarantine_events(messages).collect()) == list(range(len(broken)))

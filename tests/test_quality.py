@@ -1,5 +1,7 @@
 import math
 
+from pyspark.sql import functions as F
+
 from tests.edge_rows import edge_trips
 from triplake.operators import quality, star
 
@@ -86,12 +88,14 @@ def test_star_schema_joins_back_to_weekly_revenue(spark):
     assert weeks[(2013, 1)]["avg_passenger"] == 1.0
 
 
-def test_star_query_without_broadcast_gives_the_same_rows(spark):
-    clean = quality.clean_trips(edge_trips(spark))
-    fact, calendar = star.trip_fact(clean), star.calendar_dimension(clean)
-    a = sorted(tuple(r) for r in star.weekly_revenue_from_star(fact, calendar).collect())
-    b = sorted(tuple(r) for r in star.weekly_revenue_from_star(fact, calendar, max_broadcast_days=0).collect())
-    assert a == b
+def test_star_keeps_a_trip_with_a_huge_passenger_count(spark):
+    t = edge_trips(spark)
+    large = quality.clean_trips(t).limit(1).drop("pickup_ts").withColumn("passenger_count", F.lit(3e9)).withColumn("key", F.lit("large"))
+    clean = quality.clean_trips(t.unionByName(large.select(*t.columns)))
+    fact = star.trip_fact(clean)
+    assert fact.where("key = 'large'").first()["passenger_count"] is None
+    weeks = star.weekly_revenue_from_star(fact, star.calendar_dimension(clean)).collect()
+    assert sum(r["total_rides"] for r in weeks) == clean.count()
 
 
 def test_quality_split_writes_both_sets_in_one_pass(spark, tmp_dir):

@@ -150,4 +150,5 @@ def test_route_fare_outliers_flags_the_odd_fare(spark):
     df = spark.createDataFrame(rows, "key string, fare_amount double, pickup_datetime string, pickup_longitude double, pickup_latitude double, dropoff_longitude double, dropoff_latitude double, passenger_count double")
     out = revenue.route_fare_outliers(quality.clean_trips(df)).collect()
     assert [r["key"] for r in out] == ["odd"] and out[0]["route_trips"] == 25 and out[0]["z_score"] > 3
-    assert revenue.route_fare_outliers(quality.clean_trips(df), min_trips=26).count() == 0
+    few = revenue.route_fare_outliers(quality.clean_trips(df.where("key in ('odd') or key < 'n19'"))).collect()
+    assert [(r["key"], r["route_trips"]) for r in few] == [("odd", 12)]

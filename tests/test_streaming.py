@@ -131,3 +131,14 @@ def test_live_silver_stream_follows_the_sink_log(spark, tmp_dir):
     stream = live.read_silver_stream(spark, silver, max_files_per_trigger=1)
     start_complete_table(weekly_revenue(stream), table, os.path.join(tmp_dir, "ck2")).awaitTermination()
     assert _rows(spark.read.parquet(table)) == _rows(weekly_revenue(lake.read_silver(spark, silver)))
+
+
+def test_a_checkpoint_belongs_to_one_sink_and_filter(spark, tmp_dir):
+    import pytest
+
+    from triplake.streaming.common import claim_checkpoint
+
+    claim_checkpoint(spark, f"{tmp_dir}/checkpoint", "one")
+    claim_checkpoint(spark, f"{tmp_dir}/checkpoint", "one")
+    with pytest.raises(RuntimeError):
+        claim_checkpoint(spark, f"{tmp_dir}/checkpoint", "two")

@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--checkpoint", required=True)
     consume.add_argument("--run-date", default=None, help="ingestion date to stamp; default today (UTC)")
     consume.add_argument("--compare", choices=["text", "date"], default="text")
+    consume.add_argument("--max-per-trigger", type=int, help="most messages (or topic files) of one micro-batch")
     consume.add_argument("--continuous", action="store_true", help="run until stopped")
     transport_args(consume)
 
@@ -90,11 +91,10 @@ def main(argv: list[str] | None = None) -> dict:
 
         query = start_events_to_silver(
             spark, _transport(args), args.silver, args.checkpoint, args.start_date, args.end_date,
-            args.run_date, args.compare, "continuous" if args.continuous else None,
+            args.run_date, args.compare, "continuous" if args.continuous else None, args.max_per_trigger,
         )
         query.awaitTermination()
-        progress = query.recentProgress
-        result = {"batches": len(progress), "rows": sum(p["numInputRows"] for p in progress)}
+        result = {"silver": args.silver}
     elif args.command == "revenue":
         day = dt.date(args.year, args.month, args.day)
         result = {"gold_day": jobs.silver_to_gold(spark, args.silver, args.gold, day, args.style)}

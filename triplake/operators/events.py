@@ -1,9 +1,8 @@
 """Ride event codecs: trips to JSON events and back.
 
-Events carry one JSON object per trip. The typed decoder follows Spark's
-permissive JSON reader: names match exactly, unknown names are ignored, a
-field of the wrong type becomes null, and a payload that is not one JSON
-object gives a row of nulls. The quarantine check names the messages whose
+Events carry one JSON object per trip. In the typed decoder names match
+exactly, unknown names are ignored, a field of the wrong type becomes null,
+and a payload that is not one JSON object gives a row of nulls. The quarantine check names the messages whose
 payload would lose data that way.
 """
 
@@ -31,42 +30,33 @@ def encode_events(trips: DataFrame) -> DataFrame:
     return trips.select(encode_trip().alias("value"))
 
 
-def payload_to_text(messages: DataFrame) -> DataFrame:
-    """Topic records with the payload as UTF-8 text; key and type dropped."""
-    return messages.select(
-        "topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value")
-    )
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = T.StructField("_end", T.IntegerType(), True)
+
 
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """The payload as one JSON object of ``schema``; null if it is anything else.
 
-def _is_special(x: Column) -> Column:
-    return F.coalesce(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(False))
+    Spark's reader ignores what follows a complete value. The payload is
+    therefore read as the first of two array elements, and only counts when
+    the second one is found right behind it.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), T.ArrayType(T.StructType([*schema.fields, _END])), _STRICT)
+    whole = F.filter(F.array(pair), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1))["_end"] == 1))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def decode_trip(text: Column) -> Column:
-    """Parse one JSON payload into a trip struct (all fields null on failure).
-
-    Spark's permissive reader decodes the payload. It also reads quoted
-    ``"Infinity"``, ``"+INF"`` or ``"-NaN"`` in a double field as numbers,
-    where only ``"NaN"`` is accepted; so rows holding a NaN or infinite
-    double are typed again through the variant parser, and such strings
-    become null (a payload that is not valid JSON becomes all null). Other
-    rows never reach that branch.
+    """Parse one JSON payload into a trip struct (null unless it is one object).
+
+    In a double field the quoted text ``"NaN"`` counts as a number and any
+    other quoted text as null.
     """
-    t = F.from_json(text, TRIP_SCHEMA)
-    special = F.lit(False)
-    for f in DOUBLE_FIELDS:
-        special = special | _is_special(t.getField(f))
-    v = F.try_parse_json(text)
-    fields = []
-    for f in TRIP_FIELDS:
-        x = t.getField(f)
-        if f in DOUBLE_FIELDS:
-            quoted = _json_type(v, f) == F.lit("STRING")
-            not_nan = F.variant_get(v, f"$.{f}", "string") != F.lit("NaN")
-            x = F.when(F.coalesce(quoted & not_nan, F.lit(False)), F.lit(None).cast("double")).otherwise(x)
-        fields.append(x.alias(f))
-    exact = F.when(v.isNull(), F.lit(None).cast(TRIP_SCHEMA)).otherwise(F.struct(*fields))
-    return F.when(special, exact).otherwise(t)
+    trip, plain = parse_object(text, TRIP_SCHEMA), parse_object(text, TRIP_TEXT_SCHEMA)
+    nan = lambda f: F.coalesce(trip[f], F.when(plain[f] == "NaN", F.lit(float("nan"))))
+    fields = [(nan(f) if f in DOUBLE_FIELDS else trip[f]).alias(f) for f in TRIP_FIELDS]
+    plain_fields = F.when(trip.isNotNull(), F.struct(*[trip[f].alias(f) for f in TRIP_FIELDS]))
+    return F.when(text.contains('"NaN"') & trip.isNotNull(), F.struct(*fields)).otherwise(plain_fields)
 
 
 def decode_events(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -76,32 +66,12 @@ def decode_events(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     """
     keep = ["partition", "offset"] if keep is None else keep
     text = F.col("value").cast("string")
-    return messages.select(*keep, decode_trip(text).alias("trip")).select(*keep, "trip.*")
-
-
-def _json_type(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+    # A generator keeps later filters above the parser, so it runs once per row.
+    return messages.select(*keep, F.inline(F.array(decode_trip(text))))
 
 
-def _nested(json_type: Column) -> Column:
-    return json_type.startswith("OBJECT") | json_type.startswith("ARRAY")
-
-
-def _variant_faults(text: Column) -> Column:
-    """Exact fault test by JSON types (see ``payload_faults``)."""
-    v = F.try_parse_json(text)
-    not_object = v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT")
-    wrong = F.lit(False)
-    for f in DOUBLE_FIELDS:
-        t = _json_type(v, f)
-        bad_string = (t == F.lit("STRING")) & (F.variant_get(v, f"$.{f}", "string") != F.lit("NaN"))
-        wrong = wrong | F.coalesce(bad_string | _nested(t), F.lit(False))
-    for f in TEXT_FIELDS:
-        wrong = wrong | F.coalesce(_nested(_json_type(v, f)), F.lit(False))
-    return not_object | wrong
-
-
-_CHECK_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType(), True)])
+def _fields_as(fields: list[str], kind: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(f, kind, True) for f in fields])
 
 
 def payload_faults(text: Column) -> Column:
@@ -111,21 +81,19 @@ def payload_faults(text: Column) -> Column:
     string other than ``"NaN"``, an object or an array in a double field,
     or an object or array in a text field. Null and empty payloads and
     unknown or differently cased names are no fault.
-
-    Spark's permissive decoder screens every row cheaply: it flags bad JSON
-    and mistyped doubles as corrupt. Only rows it flags, rows whose text
-    fields look like nested JSON, and rows with a NaN or infinite double
-    (which a quoted string can produce) are then typed exactly through the
-    variant parser.
     """
-    parsed = F.from_json(text, _CHECK_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    suspicious = parsed.getField("_corrupt_record").isNotNull()
-    for f in TEXT_FIELDS:
-        suspicious = suspicious | F.coalesce(F.substring(parsed.getField(f), 1, 1).isin("{", "["), F.lit(False))
-    for f in DOUBLE_FIELDS:
-        x = parsed.getField(f)
-        suspicious = suspicious | F.coalesce(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(False))
-    return (F.length(text) > 0) & F.when(suspicious, _variant_faults(text)).otherwise(F.lit(False))
+    trip, plain = parse_object(text, TRIP_SCHEMA), parse_object(text, TRIP_TEXT_SCHEMA)
+    any_of = lambda tests: F.coalesce(F.array_contains(F.array(*[F.coalesce(t, F.lit(False)) for t in tests]), True), F.lit(False))
+    # Only texts and nested values lose a double; true and false are no fault.
+    flags = parse_object(text, _fields_as(DOUBLE_FIELDS, T.BooleanType()))
+    lost = any_of([trip[f].isNull() & (plain[f] != "NaN") for f in DOUBLE_FIELDS])
+    wrong = any_of([trip[f].isNull() & (plain[f] != "NaN") & flags[f].isNull() for f in DOUBLE_FIELDS])
+    objects = parse_object(text, _fields_as(TEXT_FIELDS, T.MapType(T.StringType(), T.StringType())))
+    arrays = parse_object(text, _fields_as(TEXT_FIELDS, T.ArrayType(T.StringType())))
+    bracket = any_of([F.substring(plain[f], 1, 1).isin("{", "[") for f in TEXT_FIELDS])
+    nested = any_of([objects[f].isNotNull() | arrays[f].isNotNull() for f in TEXT_FIELDS])
+    misfit = F.when(lost, wrong).otherwise(F.lit(False)) | F.when(bracket, nested).otherwise(F.lit(False))
+    return (F.length(text) > 0) & (plain.isNull() | misfit)
 
 
 def quarantine_events(messages: DataFrame) -> DataFrame:

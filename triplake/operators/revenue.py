@@ -114,19 +114,19 @@ def route_revenue(clean: DataFrame, cell_degrees: float = 0.01) -> DataFrame:
 ROUTE_COLUMNS = ["pickup_cell_lon", "pickup_cell_lat", "dropoff_cell_lon", "dropoff_cell_lat"]
 
 
-def route_fare_outliers(
-    clean: DataFrame, cell_degrees: float = 0.01, min_trips: int = 20, z: float = 3.0, min_km: float = 0.1
-) -> DataFrame:
+# Parts into which the trips of every route are dealt for the outlier join.
+ROUTE_PARTS = 16
+
+
+def route_fare_outliers(clean: DataFrame, cell_degrees: float = 0.01, z: float = 3.0) -> DataFrame:
     """Clean trips whose fare per kilometre lies more than ``z`` sample
     standard deviations from the mean of their route (pickup cell to
-    dropoff cell), among routes with at least ``min_trips`` trips of at
-    least ``min_km``.
-
-    Route statistics are one hash aggregate; the trips are then joined to
-    them on the route key. The statistics table grows with the number of
-    routes, so the join is left to adaptive execution: it broadcasts the
-    statistics when they prove small, and otherwise splits the partition
-    of a very busy route (such as the taxi rank's) across tasks.
+    dropoff cell). Trips without any distance have no such fare and are left
+    out. ``route_trips`` tells how many trips the route's figures rest on.
+
+    Route statistics are one hash aggregate. For the join back, the trips of
+    each route are dealt into ``ROUTE_PARTS`` parts and the statistics are
+    repeated for each, so a very busy route spreads over several tasks.
     """
 
     def cell(c: str) -> Column:
@@ -137,14 +137,16 @@ def route_fare_outliers(
         "fare_amount",
         *[cell(c).alias(r) for c, r in zip(["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"], ROUTE_COLUMNS)],
         trip_distance_km().alias("distance_km"),
-    ).where(F.col("distance_km") >= F.lit(min_km))
+    ).where(F.col("distance_km") > 0)
     trips = trips.withColumn("fare_per_km", F.col("fare_amount") / F.col("distance_km"))
     stats = (
         trips.groupBy(*ROUTE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("route_trips"), F.avg("fare_per_km").alias("route_mean"), F.stddev_samp("fare_per_km").alias("route_std"))
-        .where((F.col("route_trips") >= F.lit(min_trips)) & (F.col("route_std") > 0))
+        .where(F.col("route_std") > 0)
     )
-    joined = trips.join(stats, ROUTE_COLUMNS)
+    dealt = trips.withColumn("part", F.pmod(F.xxhash64("key", "fare_amount", "distance_km"), F.lit(ROUTE_PARTS)))
+    repeated = stats.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(ROUTE_PARTS - 1).cast("bigint"))))
+    joined = dealt.join(repeated, [*ROUTE_COLUMNS, "part"])
     scored = joined.withColumn("z_score", (F.col("fare_per_km") - F.col("route_mean")) / F.col("route_std"))
     return scored.where(F.abs(F.col("z_score")) > F.lit(z)).select(
         "key", *ROUTE_COLUMNS, "fare_amount", "distance_km", "fare_per_km", "route_trips", "route_mean", "route_std", "z_score"

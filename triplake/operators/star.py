@@ -3,8 +3,7 @@
 The fact keeps one row per clean trip with an integer ``date_key``
 (yyyymmdd of the UTC pickup date). The calendar holds one row per pickup
 date present. Because the calendar has one row per day, it stays small
-however many trips there are; the weekly query still checks its size
-before broadcasting it.
+however many trips there are.
 """
 
 from __future__ import annotations
@@ -14,10 +13,6 @@ from pyspark.sql import functions as F
 
 from triplake.functions.dates import iso_week_label, utc_date
 
-# Largest calendar, in rows, that the star query broadcasts; one row per
-# day, so this covers more than two thousand years of pickups.
-MAX_BROADCAST_DAYS = 1_000_000
-
 
 def date_key(d: Column) -> Column:
     """A date as the integer yyyymmdd."""
@@ -25,13 +20,14 @@ def date_key(d: Column) -> Column:
 
 
 def trip_fact(clean: DataFrame) -> DataFrame:
-    """Fact rows from clean trips (which carry ``pickup_ts``)."""
+    """Fact rows from clean trips (which carry ``pickup_ts``). A passenger count
+    beyond the integer range becomes null."""
     return clean.select(
         "key",
         date_key(utc_date(F.col("pickup_ts"))).alias("date_key"),
         "pickup_ts",
         "fare_amount",
-        F.col("passenger_count").cast("int").alias("passenger_count"),
+        F.col("passenger_count").try_cast("int").alias("passenger_count"),
         "pickup_longitude",
         "pickup_latitude",
         "dropoff_longitude",
@@ -62,29 +58,26 @@ def calendar_dimension(clean: DataFrame) -> DataFrame:
     return calendar_rows(clean.select(utc_date(F.col("pickup_ts")).alias("ride_date")).distinct())
 
 
-def weekly_revenue_from_star(fact: DataFrame, calendar: DataFrame, max_broadcast_days: int = MAX_BROADCAST_DAYS) -> DataFrame:
+def weekly_revenue_from_star(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Weekly revenue by ISO year and week, from the fact joined to the calendar.
 
     The fact is first reduced to one row per ``date_key`` (a partial
     aggregate, so no trip row is shuffled), and only those daily totals
-    are joined. The calendar is broadcast when a count shows it within
-    ``max_broadcast_days``; beyond that the join falls back to a shuffle.
-    Clean trips have no null fares or counts, so the means are sums over
-    ride counts.
+    are joined. Clean trips have no null fares; the mean of passengers is
+    over the counts that the fact holds.
     """
     daily = fact.groupBy("date_key").agg(
         F.count(F.lit(1)).alias("rides"),
         F.sum("fare_amount").alias("revenue"),
         F.sum("passenger_count").alias("passengers"),
+        F.count("passenger_count").alias("counted"),
     )
-    weeks = calendar.select("date_key", "iso_year", "iso_week")
-    if weeks.count() <= max_broadcast_days:
-        weeks = F.broadcast(weeks)
-    joined = daily.join(weeks, "date_key")
+    joined = daily.join(calendar.select("date_key", "iso_year", "iso_week"), "date_key")
     totals = joined.groupBy("iso_year", "iso_week").agg(
         F.sum("rides").alias("total_rides"),
         F.sum("revenue").alias("total_revenue"),
         F.sum("passengers").alias("passengers"),
+        F.sum("counted").alias("counted"),
     )
     return totals.select(
         "iso_year",
@@ -92,5 +85,5 @@ def weekly_revenue_from_star(fact: DataFrame, calendar: DataFrame, max_broadcast
         "total_rides",
         "total_revenue",
         (F.col("total_revenue") / F.col("total_rides")).alias("avg_ticket"),
-        (F.col("passengers") / F.col("total_rides")).alias("avg_passenger"),
+        F.try_divide("passengers", "counted").alias("avg_passenger"),
     )

@@ -183,11 +183,13 @@ def gold_star_schema(trips: DataFrame, fact_path: str, calendar_path: str) -> No
     """
     star.trip_fact(quality.clean_trips(trips)).write.mode("overwrite").parquet(fact_path)
     fact = trips.sparkSession.read.parquet(fact_path)
-    star.calendar_dimension(fact).coalesce(1).write.mode("overwrite").parquet(calendar_path)
+    star.calendar_dimension(fact).repartition(1).write.mode("overwrite").parquet(calendar_path)
 
 
-def query_lake(spark: SparkSession, tables: dict[str, str], sql: str, fmt: str = "parquet") -> DataFrame:
-    """Run Spark SQL over lake tables registered as temporary views by name."""
-    for name, path in tables.items():
-        spark.read.format(fmt).load(path).createOrReplaceTempView(name)
+def query_lake(spark: SparkSession, tables: dict[str, str | DataFrame], sql: str, fmt: str = "parquet") -> DataFrame:
+    """Run Spark SQL over lake tables, given as paths or DataFrames, that are
+    registered as temporary views by name."""
+    for name, table in tables.items():
+        rows = table if isinstance(table, DataFrame) else spark.read.format(fmt).load(table)
+        rows.createOrReplaceTempView(name)
     return spark.sql(sql)

@@ -270,7 +270,7 @@ def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Write the calendar dimension to gold and return it."""
     out = work_dir(spark, "gold-calendar")
     dim = star.calendar_dimension(quality.clean_trips(ride_records(spark, root)))
-    dim.coalesce(1).write.mode("overwrite").parquet(out)
+    dim.repartition(1).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -301,9 +301,7 @@ GROUP BY PROCESS_YEAR, PROCESS_MONTH
 
 def query_lake(spark: SparkSession, root: str) -> DataFrame:
     """Run Spark SQL over the silver rows registered as a view."""
-    silver = work_dir(spark, "lake-views")
-    rows = landed_rides(spark, root).withColumn("ride_date", ride_date(F.col("pickup_datetime")))
-    rows.write.mode("overwrite").parquet(silver)
+    silver = landed_rides(spark, root).withColumn("ride_date", ride_date(F.col("pickup_datetime")))
     return jobs.query_lake(spark, {"silver": silver}, LAKE_MONTHLY_SQL)
 
 

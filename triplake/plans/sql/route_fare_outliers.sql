@@ -13,10 +13,10 @@ c AS (SELECT key, fare_amount,
         2 * 6371.0088 * asin(sqrt(pow(sin(radians(dropoff_latitude - pickup_latitude) / 2), 2)
           + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude)) * pow(sin(radians(dropoff_longitude - pickup_longitude) / 2), 2))) AS distance_km
       FROM f WHERE NOT (bad_time OR bad_fare OR bad_passengers OR bad_coords)),
-r AS (SELECT *, fare_amount / distance_km AS fare_per_km FROM c WHERE distance_km >= 0.1),
+r AS (SELECT *, fare_amount / distance_km AS fare_per_km FROM c WHERE distance_km > 0),
 s AS (SELECT pickup_cell_lon, pickup_cell_lat, dropoff_cell_lon, dropoff_cell_lat, count(*) AS route_trips,
              avg(fare_per_km) AS route_mean, stddev_samp(fare_per_km) AS route_std
-      FROM r GROUP BY 1, 2, 3, 4 HAVING count(*) >= 20 AND stddev_samp(fare_per_km) > 0),
+      FROM r GROUP BY 1, 2, 3, 4 HAVING stddev_samp(fare_per_km) > 0),
 j AS (SELECT r.*, s.route_trips, s.route_mean, s.route_std, (r.fare_per_km - s.route_mean) / s.route_std AS z_score
       FROM r JOIN s USING (pickup_cell_lon, pickup_cell_lat, dropoff_cell_lon, dropoff_cell_lat))
 SELECT key, pickup_cell_lon, pickup_cell_lat, dropoff_cell_lon, dropoff_cell_lat, fare_amount, distance_km, fare_per_km,

@@ -123,10 +123,13 @@ def write_gold_days(reports: DataFrame, gold_root: str, fmt: str = "parquet") ->
     """Write per-day reports partitioned by processing day.
 
     Dynamic partition overwrite replaces exactly the days present in
-    ``reports`` and leaves every other day's directory untouched.
+    ``reports`` and leaves every other day's directory untouched. The number
+    of tasks is given, because adaptive execution would merge these small
+    rows into one task that then writes every day's file.
     """
+    tasks = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        reports.repartition(*PROCESS_COLUMNS)
+        reports.repartition(tasks, *PROCESS_COLUMNS)
         .write.partitionBy(*PROCESS_COLUMNS)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -31,6 +31,32 @@ def guard_sink_checkpoint(spark: SparkSession, sink_path: str, checkpoint: str)
         )
 
 
+def claim_checkpoint(spark: SparkSession, checkpoint: str, owner: str) -> None:
+    """Tie a checkpoint to one sink and filter, named by ``owner``.
+
+    The first run writes the name beside the checkpoint; a later run with
+    another name is refused, since it would skip messages that the checkpoint
+    counts as done.
+    """
+    jvm = spark.sparkContext._jvm
+    note = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}.owner")
+    files = note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(note):
+        source = files.open(note)
+        try:
+            held = bytes(source.readAllBytes()).decode()
+        finally:
+            source.close()
+        if held != owner:
+            raise RuntimeError(f"checkpoint {checkpoint} belongs to {held}, not to {owner}")
+        return
+    out = files.create(note, False)
+    try:
+        out.write(bytearray(owner.encode()))
+    finally:
+        out.close()
+
+
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``None`` or ``"available"``: process what is there, then stop.
     ``"continuous"``: default micro-batches until stopped. Anything else is

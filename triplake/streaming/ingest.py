@@ -12,6 +12,7 @@ topic partitions or files per trigger.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -22,7 +23,7 @@ from triplake.operators.trips import filter_pickup_range, stamp_processing_date
 from triplake.schema import PROCESS_COLUMNS, SILVER_SCHEMA
 from triplake.sources.lake import write_batch_dir
 from triplake.sources.transport import Transport, read_topic_stream
-from triplake.streaming.common import guard_sink_checkpoint, with_trigger
+from triplake.streaming.common import claim_checkpoint, guard_sink_checkpoint, with_trigger
 
 
 def silver_rows(
@@ -52,6 +53,9 @@ def start_events_to_silver(
     With the default trigger the query consumes what the topic holds and
     stops; ``trigger="continuous"`` runs until stopped.
     """
+    guard_sink_checkpoint(spark, silver_root, checkpoint)
+    owner = {"sink": silver_root.rstrip("/"), "start": str(start), "end": str(end), "compare": compare}
+    claim_checkpoint(spark, checkpoint, json.dumps(owner))
     rows = silver_rows(read_topic_stream(spark, transport, max_per_trigger), start, end, run_date, compare)
     return write_silver_stream(rows, silver_root, checkpoint, trigger, fmt)
 
@@ -89,6 +93,7 @@ def start_batch_dir_ingest(
     Keep ``out_root`` apart from any file-sink table: that sink's commit log
     would hide these directories.
     """
+    claim_checkpoint(spark, checkpoint, json.dumps({"sink": out_root.rstrip("/"), "start": str(start), "end": str(end)}))
     rows = silver_rows(read_topic_stream(spark, transport, max_per_trigger), start, end, run_date)
 
     def write(batch: DataFrame, batch_id: int) -> None:
