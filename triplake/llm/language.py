@@ -96,7 +96,7 @@ def _clusters(x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 def fit_languages(sample: pa.Table, centroids: int = CENTROIDS) -> LanguageModel:
     """Fit on ``text, label`` rows; an empty sample knows no language."""
     labels = np.array(sample.column("label").to_pylist(), object)
-    counts = [ngram_counts(p.column("text")) for b in sample.combine_chunks().to_batches() for p in pieces(b, "text")]
+    counts = [ngram_counts(p.column("text")) for b in sample.to_batches(ROWS_AT_ONCE) for p in pieces(b, "text", 1 << 18)]
     x = np.concatenate([*counts, np.zeros((0, PLACES), np.float32)])
     idf = (np.log((1 + len(x)) / (1 + (x > 0).sum(axis=0))) + 0.1).astype(np.float32)
     x = _unit(np.log1p(x) * idf)
