@@ -16,7 +16,8 @@ recall.
 Large groups of alike documents never part, however deep the path. So every
 large node is also dealt into blocks of bounded size that share a few pivot
 documents, which connects such a group in time linear in its size. Trees run
-in rounds: a node whose documents already belong to one class is done.
+in rounds: a node whose documents already belong to one class is done, and in
+one that is mostly of one class only the others are still compared.
 
 Confirmation. Minima only select pairs. Every link is confirmed on the full
 sets, of which each task gets those of one bounded group.
@@ -174,22 +175,34 @@ def _leaves(docs: DataFrame, first: int, last: int, levels: int) -> DataFrame:
     rows = docs.select("id", "component", F.explode(roots).alias("node"))
     leaves = None
     for level in range(levels):
-        pivots = [F.min_by("id", F.xxhash64("id", "node", F.lit(p))).alias(f"pivot{p}") for p in range(PIVOTS)]
+        chance = lambda p: F.xxhash64("id", "node", F.lit(p))
+        pivots = [F.min_by("id", chance(p)).alias(f"pivot{p}") for p in range(PIVOTS)]
         nodes = (
             rows.groupBy("node")
-            .agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"), *pivots)
+            .agg(
+                F.count(F.lit(1)).alias("members"),
+                F.min("component").alias("low"),
+                F.max("component").alias("high"),
+                F.min_by("component", chance(0)).alias("lead"),
+                *pivots,
+            )
             .where("low != high")
             .withColumn("blocks", F.ceil(F.col("members") / NODE))
             .drop("low", "high", "members")
         )
         mixed = settle(rows.join(nodes, "node"), "path-nodes")
+        # Most of a large node is often one class. The few other documents then
+        # meet all of it, and the node is done.
+        others = mixed.where("blocks > 1").groupBy("node").agg(F.count_if(F.col("component") != F.col("lead")).alias("others"))
+        mixed = mixed.join(others, "node", "left").withColumn("few", F.coalesce(F.col("others") <= NODE, F.lit(True)))
         pivot = F.array(*[f"pivot{p}" for p in range(PIVOTS)])
-        blocks = F.when(
-            F.array_contains(pivot, F.col("id")), F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
-        ).otherwise(F.array(F.pmod(F.xxhash64("id", "node"), F.col("blocks"))))
+        everywhere = F.array_contains(pivot, F.col("id")) | (F.col("few") & (F.col("component") != F.col("lead")))
+        blocks = F.when(everywhere, F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).otherwise(
+            F.array(F.pmod(F.xxhash64("id", "node"), F.col("blocks")))
+        )
         here = mixed.select("node", F.explode(blocks).alias("block"), "id", "component")
         leaves = here if leaves is None else leaves.unionByName(here)
-        large = mixed.where("blocks > 1").select("id", "component", "node")
+        large = mixed.where("not few").select("id", "component", "node")
         if level + 1 == levels or large.isEmpty():
             break
         rows = large.join(docs.select("id", "minima"), "id").select("id", "component", F.explode(_chosen(F.col("node"))).alias("node")).distinct()
@@ -229,7 +242,8 @@ def near_documents(
         same = teams.groupBy("team", "node").agg(F.bit_xor(F.xxhash64("id")).alias("who"), F.count(F.lit(1)).alias("n"))
         once = same.groupBy("team", "who", "n").agg(F.min("node").alias("node")).select("team", "node")
         asked = settle(teams.join(once, ["team", "node"]), "groups-to-confirm")
-        texts = asked.join(given, "id").repartition("team", "node").sortWithinPartitions("team", "node")
+        # The list grows with the corpus, so it is never broadcast.
+        texts = asked.hint("merge").join(given, "id").repartition("team", "node").sortWithinPartitions("team", "node")
         found = settle(texts.mapInArrow(_confirmed(percent), "a bigint, b bigint"), "document-links")
         links = found if links is None else links.unionByName(found)
         named = components(links, "a", "b").withColumnRenamed("node", "id")
