@@ -18,11 +18,14 @@ eight bytes.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,15 +37,29 @@ from triplake.session import work_dir
 
 MAGIC = b"DACTOK01"
 FILE_TOKENS = 1 << 25
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 700_000
 END_ID = 1
 
 
+# Letters up to U+024F whose lower case does not depend on their neighbours.
+_PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u01bf\u01c4-\u024f]+")
+STOPS = b".,;:!?"
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it
+    can be printed, else the next one from U+0100 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)}
+
+
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
-    Right for tokenizers that never join text across white space and drop
-    it, as those that split at white space first do.
+    For byte-level tokenizers that lower-case the text, drop white space and
+    split letters from punctuation: plain words then go to the vocabulary
+    directly, others through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -50,20 +67,31 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
         self.known: dict[int, bytes] = {}
 
+    def word_ids(self, word: str) -> list[int]:
+        if not _PLAIN.fullmatch(word):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return [t.id for t in self.model.tokenize(word)]
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, ``end_id`` behind each, and the texts' lengths."""
-        words = split_words(texts, lower=False)
+        # Only names of special tokens, as <|end|>, depend on the case.
+        special = pc.any(pc.match_substring(texts, "<|")).as_py()
+        words = split_words(texts, lower=not special, stops=STOPS)
         hashes, sample, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         keys = hashes.tolist()
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        data, begin, end = words.data, words.begin[sample], words.end[sample]
-        found = self.tokenizer.encode_batch_fast([data[begin[i] : end[i]].tobytes().decode() for i in new], add_special_tokens=False)
-        for i, e in zip(new, found):
-            self.known[keys[i]] = np.array(e.ids, np.uint32).tobytes()
+        data, known = words.data.tobytes(), self.known
+        for k, begin, end in zip(keys, words.begin[sample].tolist(), words.end[sample].tolist()):
+            if k not in known:
+                known[k] = array("I", self.word_ids(data[begin:end].decode())).tobytes()
         coded = [self.known[k] for k in keys] + [np.array([end_id], np.uint32).tobytes()]
         sizes = np.array([len(c) // 4 for c in coded])
         flat, places = np.frombuffer(b"".join(coded), np.uint32), np.cumsum(sizes) - sizes

@@ -27,6 +27,9 @@ _VALUE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = 0
 _LOWER_VALUE = _VALUE.copy()
 _LOWER_VALUE[65:91] += np.uint64(32)
 
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+
 
 def mix(x: np.ndarray | int) -> np.ndarray:
     """A 64-bit finaliser: every input bit reaches every output bit."""
@@ -95,8 +98,9 @@ def _cut(data: np.ndarray, at: np.ndarray, lo: int) -> int:
     return len(data)
 
 
-def split_words(texts: pa.Array, lower: bool = True, stem_bytes: int = 0) -> Words:
-    """Hash every word of the texts; ``lower`` first lower-cases A-Z."""
+def split_words(texts: pa.Array, lower: bool = True, stem_bytes: int = 0, stops: bytes = b"") -> Words:
+    """Hash every word of the texts; ``lower`` first lower-cases A-Z. One of the
+    bytes ``stops`` behind an ASCII letter begins a word of its own."""
     data, at = text_buffer(texts)
     value = _LOWER_VALUE if lower else _VALUE
     hashes, stems, begins, ends = [], [], [], []
@@ -109,6 +113,9 @@ def split_words(texts: pa.Array, lower: bool = True, stem_bytes: int = 0) -> Wor
         start[1:] &= ~inside[:-1]
         edges = at[np.searchsorted(at, lo) : np.searchsorted(at, hi)] - lo
         start[edges] = inside[edges]  # a new text begins a new word
+        if stops:
+            b = data[lo:hi]
+            start[1:] |= np.isin(b, np.frombuffer(stops, np.uint8))[1:] & _LETTER[b[:-1]]
         first = np.flatnonzero(start)
         if len(first):
             runs = np.diff(first, append=hi - lo)  # a word and the space behind it
