@@ -115,7 +115,8 @@ def count_of_counts(counts: np.ndarray) -> list[int]:
 
 
 def by_range(packed: DataFrame, parts: int) -> DataFrame:
-    return packed.repartition(parts, "part").sortWithinPartitions("part")
+    """One task for each key range."""
+    return packed.repartitionById(parts, F.col("part").cast("int"))
 
 
 WRITTEN = "part bigint, keys string, counts string, size bigint, total bigint, once array<bigint>"
