@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from triplake.llm.near_documents import near_documents
+from triplake.llm.near_documents import maybe_near, near_documents, sketches
 from triplake.llm.near_vectors import near_vectors
 
 
@@ -49,6 +49,21 @@ def test_documents_match_brute_force(spark):
     assert near_documents(docs.limit(0)).count() == 0
 
 
+def test_sketches_keep_pairs_at_the_limit():
+    rng = np.random.default_rng(3)
+    for size in (4, 40, 400, 4000):
+        near, far = [], []
+        for _ in range(200):
+            hashes = rng.integers(0, 1 << 64, 2 * size, np.uint64)
+            shared = hashes[: size * 6 // 7 + 1]  # 6/7 of each set: a similarity of 0.75
+            pair = lambda common: [np.unique(np.concatenate([common, x])) for x in np.split(hashes[len(common) :][: 2 * (size - len(common))], 2)]
+            for found, sets in ((near, pair(shared)), (far, pair(shared[: size // 4]))):
+                a, b = sketches(np.concatenate(sets), np.array([len(x) for x in sets]))
+                found.append(maybe_near(a[None], b[None], 0.75)[0])
+        assert all(near)
+        assert size < 40 or not any(far)
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 16))

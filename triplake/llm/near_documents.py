@@ -13,19 +13,21 @@ document goes on along further minima, chosen by the node itself; on average
 per level while less similar documents part. Independent trees raise the
 recall.
 
-Large groups of alike documents never part, however deep the path. So every
-large node is also dealt into blocks of bounded size that share a few pivot
-documents, which connects such a group in time linear in its size. Trees run
+Large groups of alike documents never part, however deep the path. So a
+node still large at the end of its path is dealt into blocks of bounded size
+that share a few pivot documents, which connects such a group in time linear in its size. Trees run
 in rounds: a node whose documents already belong to one class is done, and in
 one that is mostly of one class only the others are still compared.
 
-Confirmation. Minima only select pairs. Every link is confirmed on the full
+Confirmation. Minima only select pairs, and a finer sketch of the sets drops
+those that are clearly less similar before their texts are read. Every link is confirmed on the full
 sets, of which each task gets those of one bounded group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,11 @@ MINIMA = 32
 # Equal minima, of MINIMA, that make a pair worth confirming: a pair at the
 # limit has 24 on average and fewer than 14 once in about 25,000 times.
 LIKELY = 14
+# A sketch deals a set's hashes into BINS and keeps one byte of each bin's
+# smallest; equal bytes estimate the similarity. Pairs up to SPREAD standard
+# deviations below the limit are confirmed.
+BINS = 128
+SPREAD = 4.0
 NODE = 128
 PIVOTS = 2
 # Trees of each round and the levels that their paths may have.
@@ -68,8 +75,27 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
 
 
+def sketches(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row of ``BINS`` bytes for each sorted set; 0 marks an empty bin."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    bins = (grams >> np.uint64(57)).astype(np.int64)
+    cell = owner * BINS + bins
+    first = np.diff(cell, prepend=-1) != 0
+    out = np.zeros(len(sizes) * BINS, np.uint8)
+    out[cell[first]] = grams[first] % np.uint64(255) + np.uint64(1)
+    return out.reshape(-1, BINS)
+
+
+def maybe_near(a: np.ndarray, b: np.ndarray, limit: float) -> np.ndarray:
+    """Whether the sets behind the sketches ``a`` and ``b``, row by row, may
+    have a similarity of ``limit``."""
+    filled = ((a | b) != 0).sum(axis=1)
+    equal = ((a == b) & (a != 0)).sum(axis=1)
+    return equal >= limit * filled - SPREAD * np.sqrt(limit * (1 - limit) * filled)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, fingerprint and minima of each document's set."""
+    """Size, fingerprint, minima and sketch of each document's set."""
     factors = seeds(9000, MINIMA)
     for batch in batches:
         for part in pieces(batch, "text"):
@@ -91,8 +117,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(print_[:, 0]),
                     pa.array(print_[:, 1]),
                     pa.FixedSizeListArray.from_arrays(pa.array(minima.ravel()), MINIMA).cast(pa.list_(pa.int32())),
+                    pa.array([row.tobytes() for row in sketches(grams, sizes)], pa.binary()),
                 ],
-                ["id", "size", "print1", "print2", "minima"],
+                ["id", "size", "print1", "print2", "minima", "sketch"],
             )
 
 
@@ -102,12 +129,13 @@ def mix_fast(x: np.ndarray, factor: np.uint64) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within each leaf, the documents that share enough minima with one of
-    another class, as groups to confirm: ``team`` is the group's first id."""
+def _likely(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within each leaf, the documents that may be near one of another class,
+    as groups to confirm: ``team`` is the group's first id."""
     for table, starts in groups(batches, ["node", "block"]):
         ids, known, node, size = (table.column(c).to_numpy() for c in ("id", "component", "node", "size"))
         minima = table.column("minima").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
         team = []
         for lo, hi in zip(starts[:-1], starts[1:]):
             if hi - lo < 2 or (known[lo:hi] == known[lo]).all():
@@ -118,6 +146,8 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 alike += m[:, j, None] == m[None, :, j]
             ok = (alike >= LIKELY) & (k[:, None] != k[None, :]) & (4 * n[:, None] >= 3 * n[None, :]) & (4 * n[None, :] >= 3 * n[:, None])
             i, j = np.nonzero(np.triu(ok, 1))
+            near = maybe_near(sketch[lo + i], sketch[lo + j], percent / 100)
+            i, j = i[near], j[near]
             parent: dict[int, int] = {}
             for a, b in zip(i.tolist(), j.tolist()):
                 a, b = root_of(parent, a), root_of(parent, b)
@@ -200,7 +230,9 @@ def _leaves(docs: DataFrame, first: int, last: int, levels: int) -> DataFrame:
         blocks = F.when(everywhere, F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).otherwise(
             F.array(F.pmod(F.xxhash64("id", "node"), F.col("blocks")))
         )
-        here = mixed.select("node", F.explode(blocks).alias("block"), "id", "component")
+        # A large node that goes on is compared where its paths end.
+        ends = F.lit(level + 1 == levels) | F.col("few")
+        here = mixed.where(ends).select("node", F.explode(blocks).alias("block"), "id", "component")
         leaves = here if leaves is None else leaves.unionByName(here)
         large = mixed.where("not few").select("id", "component", "node")
         if level + 1 == levels or large.isEmpty():
@@ -223,7 +255,7 @@ def near_documents(
     """
     given = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     signed = settle(
-        given.mapInArrow(_signed, "id bigint, size bigint, print1 bigint, print2 bigint, minima array<int>"), "document-minima"
+        given.mapInArrow(_signed, "id bigint, size bigint, print1 bigint, print2 bigint, minima array<int>, sketch binary"), "document-minima"
     )
     # Equal sets are one class from the start; its smallest id stands for it.
     alike = ["size", "print1", "print2"]
@@ -236,8 +268,8 @@ def near_documents(
     known = single.withColumn("component", F.col("id"))
     for first, last, levels in rounds:
         leaves = _leaves(known, first, last, levels)
-        dealt = leaves.join(signed.select("id", "size", "minima"), "id").repartition("node", "block").sortWithinPartitions("node", "block")
-        teams = settle(dealt.mapInArrow(_likely, "team bigint, node bigint, id bigint, component bigint"), "likely-groups")
+        dealt = leaves.join(signed.select("id", "size", "minima", "sketch"), "id").repartition("node", "block").sortWithinPartitions("node", "block")
+        teams = settle(dealt.mapInArrow(partial(_likely, percent), "team bigint, node bigint, id bigint, component bigint"), "likely-groups")
         # Trees find the same group again and again; one of the equal ones is enough.
         same = teams.groupBy("team", "node").agg(F.bit_xor(F.xxhash64("id")).alias("who"), F.count(F.lit(1)).alias("n"))
         once = same.groupBy("team", "who", "n").agg(F.min("node").alias("node")).select("team", "node")
