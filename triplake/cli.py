@@ -3,9 +3,9 @@
     python -m triplake produce  --bronze DIR (--kafka SERVERS | --topic-folder DIR)
     python -m triplake consume  --start_date D --end_date D --silver DIR --checkpoint DIR
                                 (--kafka SERVERS | --topic-folder DIR) [--run-date D]
-                                [--compare text|date] [--continuous]
-    python -m triplake revenue  --year Y --month M --day D --silver DIR --gold DIR [--style calendar|iso]
-    python -m triplake backfill --silver DIR --gold DIR [--style calendar|iso]
+                                [--compare text|date] [--continuous] [--format F]
+    python -m triplake revenue  --year Y --month M --day D --silver DIR --gold DIR [--style calendar|iso] [--format F]
+    python -m triplake backfill --silver DIR --gold DIR [--style calendar|iso] [--format F]
 
 Object-store paths (``s3a://``) work when ``--s3-endpoint``, ``--s3-access-key``
 and ``--s3-secret-key`` are given (or set in the cluster's configuration).
@@ -41,6 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--s3-secret-key")
     sub = p.add_subparsers(dest="command", required=True)
 
+    def format_arg(sp: argparse.ArgumentParser) -> None:
+        sp.add_argument("--format", default="parquet", help="table format of silver and gold, such as parquet, orc or delta")
+
     def transport_args(sp: argparse.ArgumentParser) -> None:
         sp.add_argument("--kafka", help="Kafka bootstrap servers")
         sp.add_argument("--topic-folder", help="topic folder path, instead of Kafka")
@@ -60,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--max-per-trigger", type=int, help="most messages (or topic files) of one micro-batch")
     consume.add_argument("--continuous", action="store_true", help="run until stopped")
     transport_args(consume)
+    format_arg(consume)
 
     revenue = sub.add_parser("revenue", help="weekly revenue report of one processing day")
     revenue.add_argument("--year", type=int, required=True)
@@ -68,11 +72,13 @@ def _parser() -> argparse.ArgumentParser:
     revenue.add_argument("--silver", required=True)
     revenue.add_argument("--gold", required=True)
     revenue.add_argument("--style", choices=["calendar", "iso"], default="calendar")
+    format_arg(revenue)
 
     backfill = sub.add_parser("backfill", help="weekly revenue reports of every processing day")
     backfill.add_argument("--silver", required=True)
     backfill.add_argument("--gold", required=True)
     backfill.add_argument("--style", choices=["calendar", "iso"], default="calendar")
+    format_arg(backfill)
     return p
 
 
@@ -92,16 +98,17 @@ def main(argv: list[str] | None = None) -> dict:
         query = start_events_to_silver(
             spark, _transport(args), args.silver, args.checkpoint, args.start_date, args.end_date,
             args.run_date, args.compare, "continuous" if args.continuous else None, args.max_per_trigger,
+            args.format,
         )
         query.awaitTermination()
         result = {"silver": args.silver}
     elif args.command == "revenue":
         day = dt.date(args.year, args.month, args.day)
-        result = {"gold_day": jobs.silver_to_gold(spark, args.silver, args.gold, day, args.style)}
+        result = {"gold_day": jobs.silver_to_gold(spark, args.silver, args.gold, day, args.style, args.format)}
     else:
         from triplake.sources.lake import read_silver
 
-        jobs.gold_backfill(read_silver(spark, args.silver), args.gold, args.style)
+        jobs.gold_backfill(read_silver(spark, args.silver, args.format), args.gold, args.style, args.format)
         result = {"gold": args.gold}
     print(json.dumps(result))
     return result

@@ -10,11 +10,14 @@ or mean NaN.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.dates import iso_week_label, pickup_timestamp, ride_date, utc_date
 from triplake.functions.geo import trip_distance_km
+from triplake.operators.quality import process_date, rule_columns
 from triplake.operators.trips import label_week
 
 MEASURES = ["total_rides", "total_revenue", "avg_ticket", "avg_passenger"]
@@ -153,6 +156,79 @@ def route_fare_outliers(clean: DataFrame, cell_degrees: float = 0.01, z: float =
     )
 
 
+# Width of a value band: fares per kilometre within a band differ by at most this share.
+BAND = 0.0005
+
+
+def route_fare_bands(trips: DataFrame, cell_degrees: float = 0.01) -> DataFrame:
+    """Median and quartiles of the fare per kilometre of each route (pickup
+    cell to dropoff cell) by UTC hour of the pickup, within 0.1% of exact.
+
+    Judges every trip with a finite fare of at least 0, a readable time and
+    two different valid points. The values of a group are first counted in
+    bands of ``BAND`` relative width, on the map side too. The quantiles are
+    then read off these counts, so a busy route costs its number of bands
+    and not its number of trips.
+    """
+    rules = rule_columns()
+    cells = [
+        F.floor(F.col(c) / F.lit(cell_degrees)).cast("bigint").alias(r)
+        for c, r in zip(["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"], ROUTE_COLUMNS)
+    ]
+    usable = ~rules["bad_time"] & ~rules["bad_fare"] & ~rules["bad_coords"] & (F.col("fare_amount") < F.lit(float("inf")))
+    hour = F.pmod(F.floor(F.unix_seconds(pickup_timestamp(F.col("pickup_datetime"))) / 3600), F.lit(24)).cast("int")
+    fares = trips.where(usable).select(*cells, hour.alias("hour_of_day"), "fare_amount", trip_distance_km().alias("km")).where("km > 0")
+    fares = fares.withColumn("value", F.col("fare_amount") / F.col("km"))
+    band = F.when(F.col("value") > 0, F.floor(F.log("value") / F.lit(math.log1p(BAND))))
+
+    keys = [*ROUTE_COLUMNS, "hour_of_day"]
+    bands = fares.groupBy(*keys, band.alias("band")).agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("value"))
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy(F.col("band").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = bands.withColumns({"upto": F.sum("n").over(so_far), "trips": F.sum("n").over(group)})
+
+    def quantile(p: float) -> Column:
+        place = F.lit(p) * (F.col("trips") - 1)
+        at = lambda rank: F.min(F.when(F.col("upto") > rank, F.col("value")))
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        return low + F.max(place - F.floor(place)) * (high - low)
+
+    return ranked.groupBy(*keys).agg(
+        F.max("trips").alias("trips"), quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3")
+    )
+
+
+def week_restatements(silver: DataFrame) -> DataFrame:
+    """How each ride week's revenue grew as its rides landed in silver.
+
+    One row per week label and processing date on which rides of that week
+    landed: the rides new on that day, and the week's revenue measures over
+    all that had landed by then. Trips are first summed per week and day, so
+    the running totals go over at most one row per day.
+    """
+    total = lambda c: F.sum(c).over(Window.partitionBy("week_of_year").orderBy("process_date").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    days = (
+        label_week(silver)
+        .groupBy("week_of_year", process_date().alias("process_date"))
+        .agg(
+            F.count(F.lit(1)).alias("new_rides"),
+            F.sum("fare_amount").alias("fares"),
+            F.count("fare_amount").alias("fare_rows"),
+            F.sum("passenger_count").alias("passengers"),
+            F.count("passenger_count").alias("passenger_rows"),
+        )
+    )
+    return days.select(
+        "week_of_year",
+        "process_date",
+        "new_rides",
+        total("new_rides").alias("total_rides"),
+        total("fares").alias("total_revenue"),
+        F.try_divide(total("fares"), total("fare_rows")).alias("avg_ticket"),
+        F.try_divide(total("passengers"), total("passenger_rows")).alias("avg_passenger"),
+    )
+
+
 def rank_order() -> list[Column]:
     """Revenue first, then mean passengers, both descending with NaN first
     and null last, then the label ascending so that full ties are stable."""

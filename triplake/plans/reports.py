@@ -209,6 +209,16 @@ def route_fare_outliers(spark: SparkSession, root: str) -> DataFrame:
     return revenue.route_fare_outliers(quality.clean_trips(ride_records(spark, root)))
 
 
+def route_fare_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Median and quartiles of the fare per kilometre per route and hour of day."""
+    return revenue.route_fare_bands(ride_records(spark, root))
+
+
+def week_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Each ride week's revenue as restated on every day on which more of its rides landed."""
+    return revenue.week_restatements(landed_rides(spark, root))
+
+
 # Quality
 
 
@@ -316,6 +326,26 @@ def gold_backfill(spark: SparkSession, root: str) -> DataFrame:
     return lake.read_gold(spark, gold).select(*cols)
 
 
+def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the topic's pickup range into silver and account for every message per partition."""
+    return jobs.ingest_audit(fare_messages(spark, root), work_dir(spark, "silver-audited"), PICKUP_START, PICKUP_END, RUN_DATE)
+
+
+def silver_extend_range(spark: SparkSession, root: str) -> DataFrame:
+    """Land the first half of 2013 in silver, then extend it by June to December a week later."""
+    silver, topic = work_dir(spark, "silver-extended"), fare_messages(spark, root)
+    jobs.extend_silver(topic, silver, PICKUP_START, PICKUP_END, RUN_DATE)
+    later = RUN_DATE + dt.timedelta(days=7)
+    jobs.extend_silver(topic, silver, "2013-06-01", "2013-12-31", later, landed=[(PICKUP_START, PICKUP_END)])
+    return lake.read_silver(spark, silver)
+
+
+def lake_format_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Copy silver into an ORC lake with its weekly gold, and count lost or added rides per day."""
+    base = work_dir(spark, "lake-orc")
+    return jobs.migrate_lake(landed_rides(spark, root), f"{base}/silver", f"{base}/gold", "orc")
+
+
 def silver_by_ride_date(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite silver partitioned by ride date and read the table back."""
     out = work_dir(spark, "silver-by-ride-date")

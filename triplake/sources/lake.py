@@ -53,9 +53,16 @@ def day_path(root: str, day: dt.date) -> str:
     return f"{root.rstrip('/')}/PROCESS_YEAR={day.year}/PROCESS_MONTH={day.month}/PROCESS_DAY={day.day}"
 
 
+def _load(spark: SparkSession, root: str, schema: T.StructType, fmt: str) -> DataFrame:
+    """A table with its declared schema. Delta tables keep their own schema
+    and refuse another, so theirs is taken from the table."""
+    reader = spark.read.format(fmt)
+    return (reader if fmt == "delta" else reader.schema(schema)).load(root)
+
+
 def read_silver(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """All of silver, with the declared schema (no inference)."""
-    return spark.read.schema(SILVER_SCHEMA).format(fmt).load(root)
+    return _load(spark, root, SILVER_SCHEMA, fmt)
 
 
 def read_silver_day(spark: SparkSession, root: str, day: dt.date, fmt: str = "parquet") -> DataFrame:
@@ -85,6 +92,19 @@ def append_silver_batch(rows: DataFrame, root: str, fmt: str = "parquet") -> Non
     rows.select(*SILVER_SCHEMA.fieldNames()).write.partitionBy(*PROCESS_COLUMNS).mode("append").format(fmt).save(root)
 
 
+def replace_silver_days(rows: DataFrame, root: str, fmt: str = "parquet") -> None:
+    """Write stamped trips as the whole content of their processing days; all
+    other days stay. Not for a table written by the file sink."""
+    (
+        rows.select(*SILVER_SCHEMA.fieldNames())
+        .write.partitionBy(*PROCESS_COLUMNS)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .format(fmt)
+        .save(root)
+    )
+
+
 def write_batch_dir(rows: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch under ``batch_id=N``, replacing an earlier attempt
     of the same batch, so a retry adds nothing."""
@@ -112,10 +132,17 @@ def write_gold_day(report: DataFrame, gold_root: str, day: dt.date, fmt: str = "
     """Replace one processing day's gold report, leaving other days alone.
 
     The report is small (one row per week label), so it is written as a
-    single file in its sorted order.
+    single file in its sorted order. In Delta all days are one partitioned
+    table, of which the day's rows are replaced.
     """
     out = day_path(gold_root, day)
-    report.coalesce(1).write.mode("overwrite").format(fmt).save(out)
+    if fmt == "delta":
+        values = dict(zip(PROCESS_COLUMNS, (day.year, day.month, day.day)))
+        rows = report.coalesce(1).withColumns({c: F.lit(v) for c, v in values.items()})
+        only = " AND ".join(f"{c} = {v}" for c, v in values.items())
+        rows.write.partitionBy(*PROCESS_COLUMNS).mode("overwrite").option("replaceWhere", only).format(fmt).save(gold_root)
+    else:
+        report.coalesce(1).write.mode("overwrite").format(fmt).save(out)
     return out
 
 
@@ -159,4 +186,4 @@ def write_by_ride_date(silver: DataFrame, root: str, fmt: str = "parquet") -> No
 def read_by_ride_date(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Silver rewritten by ride date, with the declared schema."""
     schema = T.StructType(SILVER_SCHEMA.fields + [T.StructField("ride_date", T.DateType(), True)])
-    return spark.read.schema(schema).format(fmt).load(root)
+    return _load(spark, root, schema, fmt)
