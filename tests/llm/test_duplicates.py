@@ -79,3 +79,17 @@ def test_vectors_match_brute_force(spark):
     got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in near_vectors(rows).collect()}
     assert got == {i: (links.get(i, 0), c, c == i) for i, c in want.items()}
     assert near_vectors(rows.limit(0)).count() == 0
+
+
+def test_copies_near_their_original_only_form_one_class(spark):
+    # Made-up texts: 200 words, of which every copy has five others, far apart.
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(base)]
+    for i in range(3000):
+        copy = list(base)
+        for k in range(5):
+            copy[40 * k + rng.randrange(5, 35)] = f"n{i}-{k}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(8)
+    assert near_documents(docs).where("kept").count() == 1

@@ -18,6 +18,11 @@ node still large at the end of its path is dealt into blocks of bounded size
 that share a few pivot documents, which connects such a group in time linear in its size. Trees run
 in rounds: a node whose documents already belong to one class is done, and in
 one that is mostly of one class only the others are still compared.
+A group can hang together by a few documents only, such as an original whose
+copies are not near each other. Nodes that are still large and of several
+classes after all rounds are therefore compared in full, every block with
+every other, except for what is already in the largest class. The clearest
+pairs come first, since they join most of what would have to be confirmed.
 
 Confirmation. Minima only select pairs, and a finer sketch of the sets drops
 those that are clearly less similar before their texts are read. Every link is confirmed on the full
@@ -48,10 +53,16 @@ LIKELY = 14
 # deviations below the limit are confirmed.
 BINS = 128
 SPREAD = 4.0
+# Pairs whose sketches are compared at once.
+PAIRS = 1 << 16
 NODE = 128
 PIVOTS = 2
+# Documents of one block where a large node is compared in full.
+BLOCK = 512
 # Trees of each round and the levels that their paths may have.
 ROUNDS = ((0, 3, 1), (3, 12, 5))
+# After full comparisons: brings those whose paths left a large class to it.
+STRAYS = (12, 20, 1)
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,12 +97,12 @@ def sketches(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out.reshape(-1, BINS)
 
 
-def maybe_near(a: np.ndarray, b: np.ndarray, limit: float) -> np.ndarray:
+def maybe_near(a: np.ndarray, b: np.ndarray, limit: float, spread: float = SPREAD) -> np.ndarray:
     """Whether the sets behind the sketches ``a`` and ``b``, row by row, may
-    have a similarity of ``limit``."""
+    have a similarity of ``limit``: up to ``spread`` deviations below it."""
     filled = ((a | b) != 0).sum(axis=1)
     equal = ((a == b) & (a != 0)).sum(axis=1)
-    return equal >= limit * filled - SPREAD * np.sqrt(limit * (1 - limit) * filled)
+    return equal >= limit * filled - spread * np.sqrt(limit * (1 - limit) * filled)
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +140,7 @@ def mix_fast(x: np.ndarray, factor: np.uint64) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _likely(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _likely(percent: int, spread: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within each leaf, the documents that may be near one of another class,
     as groups to confirm: ``team`` is the group's first id."""
     for table, starts in groups(batches, ["node", "block"]):
@@ -146,7 +157,8 @@ def _likely(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 alike += m[:, j, None] == m[None, :, j]
             ok = (alike >= LIKELY) & (k[:, None] != k[None, :]) & (4 * n[:, None] >= 3 * n[None, :]) & (4 * n[None, :] >= 3 * n[:, None])
             i, j = np.nonzero(np.triu(ok, 1))
-            near = maybe_near(sketch[lo + i], sketch[lo + j], percent / 100)
+            cuts = range(0, len(i), PAIRS)
+            near = np.concatenate([np.zeros(0, bool), *(maybe_near(sketch[lo + i[c : c + PAIRS]], sketch[lo + j[c : c + PAIRS]], percent / 100, spread) for c in cuts)])
             i, j = i[near], j[near]
             parent: dict[int, int] = {}
             for a, b in zip(i.tolist(), j.tolist()):
@@ -199,8 +211,9 @@ def _chosen(node: Column, minima: str = "minima") -> Column:
     return F.when(F.pmod(F.xxhash64(node, F.lit(-1)), F.lit(3)) == 0, F.array(child(0), child(1))).otherwise(F.array(child(0)))
 
 
-def _leaves(docs: DataFrame, first: int, last: int, levels: int) -> DataFrame:
-    """Leaves ``node, block, id, component`` of the trees ``first`` .. ``last``."""
+def _leaves(docs: DataFrame, first: int, last: int, levels: int) -> tuple[DataFrame, DataFrame]:
+    """Leaves ``node, block, id, component`` of the trees ``first`` .. ``last``,
+    and ``node, id`` of the nodes still large where their paths end."""
     roots = F.array(*[F.xxhash64(F.lit(t), F.get("minima", F.lit(t))) for t in range(first, last)])
     rows = docs.select("id", "component", F.explode(roots).alias("node"))
     leaves = None
@@ -238,7 +251,24 @@ def _leaves(docs: DataFrame, first: int, last: int, levels: int) -> DataFrame:
         if level + 1 == levels or large.isEmpty():
             break
         rows = large.join(docs.select("id", "minima"), "id").select("id", "component", F.explode(_chosen(F.col("node"))).alias("node")).distinct()
-    return leaves
+    return leaves, large.select("node", "id")
+
+
+def _block_pairs(ends: DataFrame, known: DataFrame) -> DataFrame:
+    """Leaves in which every two documents of a node meet, unless both are of
+    its largest class."""
+    rows = settle(ends.join(known.select("id", "component"), "id"), "large-nodes")
+    classes = rows.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+    lead = F.max_by("component", F.struct("n", "component")).alias("lead")
+    nodes = classes.groupBy("node").agg(lead, F.max("n").alias("alike"), F.sum("n").alias("members")).where("alike < members")
+    # Blocks of the other documents come first, then those of the largest class.
+    nodes = nodes.select("node", "lead", F.ceil((F.col("members") - F.col("alike")) / BLOCK).alias("others"), F.ceil(F.col("alike") / BLOCK).alias("rest"))
+    others, rest, leads = F.col("others"), F.col("rest"), F.col("component") == F.col("lead")
+    chance = F.xxhash64("id", "node")
+    own = F.when(leads, others + F.pmod(chance, rest)).otherwise(F.pmod(chance, others))
+    met = F.sequence(F.lit(0).cast("bigint"), F.when(leads, others).otherwise(others + rest) - 1)
+    pairs = F.transform(met, lambda b: F.least(F.col("own"), b) * (others + rest) + F.greatest(F.col("own"), b))
+    return rows.join(nodes, "node").withColumn("own", own).select("node", F.explode(pairs).alias("block"), "id", "component")
 
 
 def near_documents(
@@ -264,12 +294,14 @@ def near_documents(
     twins = settle(twins, "equal-documents")
     single = signed.where("size > 0").join(twins.where("id != first").select("id"), "id", "left_anti")
 
-    links = None
+    links = named = None
     known = single.withColumn("component", F.col("id"))
-    for first, last, levels in rounds:
-        leaves = _leaves(known, first, last, levels)
+
+    def join_classes(leaves: DataFrame, spread: float = SPREAD) -> None:
+        """Confirm the likely pairs of the leaves and join their classes."""
+        nonlocal links, named, known
         dealt = leaves.join(signed.select("id", "size", "minima", "sketch"), "id").repartition("node", "block").sortWithinPartitions("node", "block")
-        teams = settle(dealt.mapInArrow(partial(_likely, percent), "team bigint, node bigint, id bigint, component bigint"), "likely-groups")
+        teams = settle(dealt.mapInArrow(partial(_likely, percent, spread), "team bigint, node bigint, id bigint, component bigint"), "likely-groups")
         # Trees find the same group again and again; one of the equal ones is enough.
         same = teams.groupBy("team", "node").agg(F.bit_xor(F.xxhash64("id")).alias("who"), F.count(F.lit(1)).alias("n"))
         once = same.groupBy("team", "who", "n").agg(F.min("node").alias("node")).select("team", "node")
@@ -280,6 +312,18 @@ def near_documents(
         links = found if links is None else links.unionByName(found)
         named = components(links, "a", "b").withColumnRenamed("node", "id")
         known = single.join(named, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    for first, last, levels in rounds:
+        leaves, ends = _leaves(known, first, last, levels)
+        join_classes(leaves)
+    compared = False
+    for spread in (0.0, SPREAD):
+        leaves = _block_pairs(ends, known)
+        if not leaves.isEmpty():
+            join_classes(leaves, spread)
+            compared = True
+    if compared:
+        join_classes(_leaves(known, *STRAYS)[0])
     rows = signed.select("id", "size").join(twins, "id", "left").withColumn("first", F.coalesce("first", "id"))
     final = rows.join(named.withColumnRenamed("id", "first"), "first", "left")
     component = F.coalesce("component", "first")
