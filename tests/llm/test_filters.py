@@ -55,6 +55,14 @@ def test_urls_follow_the_longest_rule_then_mined_ones(spark):
     assert got == list(urls.values())
 
 
+def test_a_small_host_gives_a_rule_in_a_large_table(spark):
+    # Made-up urls: 25 unwanted pages of one host among 40,000 labelled ones.
+    url = F.expr("if(id < 25, concat('http://pills.biz/', id), concat('http://site', id % 1000, '.com/', id))")
+    rules = url_rules.mine_rules(spark.range(40_000).select(url.alias("url"), (F.col("id") < 25).alias("unwanted")))
+    pages = spark.createDataFrame([(1, "http://pills.biz/new"), (2, "http://site7.com/new")], "page_id bigint, url string")
+    assert [r["verdict"] for r in url_rules.judge_urls(pages, rules).orderBy("page_id").collect()] == ["block", "allow"]
+
+
 def test_sources_stay_within_one_block_of_their_share(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.expr("case when id % 10 < 7 then 'big' when id % 10 < 9 then 'mid' end").alias("source"), F.lit(1).alias("slot"))
     weights = spark.createDataFrame([("big", 5.0), ("mid", 3.0), (None, 2.0)], "source string, weight double")

@@ -19,9 +19,8 @@ from triplake.llm.tables import settle
 
 # host, start of the path, verdict
 HOST_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
-MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.8
-# Fewer labelled pages than this prove nothing, whatever share of all they are.
+# Unwanted pages that prove a rule, however many others are labelled.
 MIN_PAGES = 20
 UNWANTED = "=unwanted"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -55,16 +54,19 @@ def host_rule(host: Column, path: Column, rules: tuple = HOST_RULES) -> Column:
     return found
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules ``anchor, tokens, confidence`` from ``url, unwanted`` rows.
 
-    ``anchor`` is the rule's rarest token. Rows with a null label teach
+    ``anchor`` is the rule's rarest token. A rule needs ``min_pages`` unwanted
+    pages, a number that does not grow with the table. Rows with a null label teach
     nothing; without labelled rows there are no rules.
     """
     unwanted = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
     baskets = labelled.where("unwanted is not null").select(F.concat(url_tokens(F.col("url")), unwanted).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    proven = (F.col("consequent") == F.array(F.lit(UNWANTED))) & (F.col("support") * baskets.count() >= MIN_PAGES - 0.5)
+    # Half a page less keeps rounding from asking for one more.
+    enough = (min_pages - 0.5) / max(baskets.count(), min_pages)
+    model = FPGrowth(itemsCol="items", minSupport=enough, minConfidence=min_confidence).fit(baskets)
+    proven = (F.col("consequent") == F.array(F.lit(UNWANTED))) & (F.col("support") >= enough)
     rules = model.associationRules.where(proven).select(F.col("antecedent").alias("tokens"), "confidence")
     tokens = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     each = rules.select("*", F.explode("tokens").alias("token")).join(tokens, "token")
