@@ -1,10 +1,11 @@
 import os
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from triplake.llm import decontamination, language, source_mixing, toxicity, url_rules
+from triplake.llm import decontamination, language, sampling, source_mixing, toxicity, url_rules
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +22,15 @@ def test_languages_of_held_out_texts(spark, sf_dir):
     assert [r["lang_pred"] for r in language.identify(odd, model).orderBy("doc_id").collect()] == ["und", "und", "und", "en"]
 
 
+def test_samples_rank_a_frequent_label_in_parts(spark):
+    labels = spark.range(200_000).select("id", (F.col("id") % 100 == 0).cast("int").alias("label"))
+    chosen = sampling.first_of_each(labels, 1500)
+    first = lambda label: labels.where(F.col("label") == label).orderBy(F.xxhash64("id", F.lit(17)), "id").limit(1500)
+    assert {tuple(r) for r in chosen.collect()} == {tuple(r) for r in first(0).unionByName(first(1)).collect()}
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Window \[row_number.*\], \[label#\d+, part#\d+L?\]", plan)
+
+
 def test_toxicity_of_held_out_texts(spark, sf_dir):
     scored = toxicity.detect_toxicity(spark, sf_dir).where("held_out")
     rows = scored.join(spark.read.parquet(f"{sf_dir}/labels.parquet"), "doc_id").select("toxic", "predicted").toPandas()
