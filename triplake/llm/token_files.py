@@ -36,7 +36,8 @@ from triplake.llm.words import pieces, split_words
 from triplake.session import work_dir
 
 MAGIC = b"DACTOK01"
-FILE_TOKENS = 1 << 25
+# Tokens that a task holds before it writes a file, and words that it remembers.
+FILE_TOKENS = 1 << 23
 KNOWN_WORDS = 700_000
 END_ID = 1
 
@@ -69,7 +70,13 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.letters = byte_letters()
-        self.known: dict[int, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no known words. Each is a hash with the place and number
+        of its ids in one array, about 30 bytes in all."""
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.places, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def word_ids(self, word: str) -> list[int]:
         if not _PLAIN.fullmatch(word):
@@ -79,26 +86,36 @@ class WordEncoder:
             word = word.encode().decode("latin-1").translate(self.letters)
         return [t.id for t in self.model.tokenize(word)]
 
+    def learn(self, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, data: bytes) -> None:
+        """Encode those of the words, given by sorted hash and place in ``data``, that are new."""
+        if len(self.hashes) > KNOWN_WORDS:
+            self.forget()
+        at = np.searchsorted(self.hashes, hashes)
+        new = (at == len(self.hashes)) | (np.append(self.hashes, np.uint64(0))[at] != hashes)
+        coded, sizes = array("I"), []
+        for a, b in zip(begin[new].tolist(), end[new].tolist()):
+            ids = self.word_ids(data[a:b].decode())
+            coded.extend(ids)
+            sizes.append(len(ids))
+        sizes = np.array(sizes, np.int64)
+        self.places = np.insert(self.places, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at[new], sizes)
+        self.hashes = np.insert(self.hashes, at[new], hashes[new])
+        self.ids = np.concatenate([self.ids, np.array(coded, np.uint32)])
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, ``end_id`` behind each, and the texts' lengths."""
         # Only names of special tokens, as <|end|>, depend on the case.
         special = pc.any(pc.match_substring(texts, "<|")).as_py()
         words = split_words(texts, lower=not special, stops=STOPS)
         hashes, sample, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        data, known = words.data.tobytes(), self.known
-        for k, begin, end in zip(keys, words.begin[sample].tolist(), words.end[sample].tolist()):
-            if k not in known:
-                known[k] = array("I", self.word_ids(data[begin:end].decode())).tobytes()
-        coded = [self.known[k] for k in keys] + [np.array([end_id], np.uint32).tobytes()]
-        sizes = np.array([len(c) // 4 for c in coded])
-        flat, places = np.frombuffer(b"".join(coded), np.uint32), np.cumsum(sizes) - sizes
-        which = np.insert(which, words.first[1:], len(keys))  # the end behind each text
+        self.learn(hashes, words.begin[sample], words.end[sample], words.data.tobytes())
+        at = np.searchsorted(self.hashes, hashes)
+        places, sizes = np.append(self.places[at], len(self.ids)), np.append(self.sizes[at], 1)
+        which = np.insert(which, words.first[1:], len(hashes))  # the end behind each text
         counts = sizes[which]
         upto = np.concatenate([[0], np.cumsum(counts)])
-        ids = flat[np.repeat(places[which] - upto[:-1], counts) + np.arange(upto[-1])]
+        ids = np.append(self.ids, np.uint32(end_id))[np.repeat(places[which] - upto[:-1], counts) + np.arange(upto[-1])]
         return ids, np.diff(upto[words.first + np.arange(len(words.first))])
 
 
