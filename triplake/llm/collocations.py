@@ -7,15 +7,17 @@ sorted by place and kept in a file for each block of texts. Places count up
 within a piece and skip a number between pieces, so two occurrences at
 neighbouring places always belong to one piece. Each round
 
-1. counts the phrases: every block passes on its own sums, Spark adds them up;
+1. counts the phrases: every block passes on its own sums, dealt into parts
+   that one task each can add up;
 2. keeps the frequent ones and drops all other occurrences from the relation
    (a semi-join by block);
 3. joins the relation with itself at the next place, by merging, which gives
    the phrases one word longer whose two halves are both frequent.
 
-Every phrase gets a number of its own, and a longer one is known by the
-numbers of its first and last part, so nothing is decided by hashes but which
-words are equal inside one block.
+Every frequent phrase gets a number, and a longer one is known by the numbers
+of its first and last part; only words are known by 64-bit hashes. Most
+phrases are rare, so what a block passes on is packed: sorted keys as
+compressed differences.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from triplake.llm.files import create, locate
+from triplake.llm.kneser_ney import add_up, range_starts
 from triplake.llm.tables import groups, settle
 from triplake.llm.words import mix, pieces, split_words, text_buffer
 from triplake.session import work_dir
@@ -39,8 +43,10 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 # A block holds texts of about this many bytes, and one text at least.
-BLOCK_BYTES = 24 << 20
-ROWS = 1 << 17
+BLOCK_BYTES = 12 << 20
+# Occurrences whose counts one task adds up.
+PART_KEYS = 4_000_000
+PART_BYTES = 32 << 20
 # Parts in which the phrases of one language are ranked before they meet.
 PARTS = 32
 
@@ -48,111 +54,217 @@ PARTS = 32
 _PLAIN = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def occurrences(texts: pa.Array, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int], list[bytes], np.ndarray]:
-    """All words of the texts: places, codes, and for each code the text of its
-    first occurrence, the word, and the number of occurrences."""
+def occurrences(texts: pa.Array, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """All words of the texts: places and codes, and for each code its key (a
+    hash of word and language), its count, the number of the first text that
+    has it, and the word."""
     data, at = text_buffer(texts)
     plain = data.tobytes().translate(_PLAIN)
     words = split_words(pa.Array.from_buffers(pa.large_string(), len(at) - 1, [None, pa.py_buffer(at.tobytes()), pa.py_buffer(plain)]), lower=False)
-    text = np.repeat(np.arange(len(at) - 1), np.diff(words.first))
-    piece = np.searchsorted(np.flatnonzero(words.data == 10), words.begin)
-    cut = np.ones(len(text), np.int64)
-    cut[1:] = (text[1:] != text[:-1]) | (piece[1:] != piece[:-1])
-    _, sample, codes, counts = np.unique(mix(words.hashes + langs[text]), return_index=True, return_inverse=True, return_counts=True)
-    found = [plain[a:b] for a, b in zip(words.begin[sample].tolist(), words.end[sample].tolist())]
-    return np.arange(len(text)) + np.cumsum(cut), codes, text[sample].tolist(), found, counts
-
-
-def save_relation(folder: str, places: np.ndarray, codes: np.ndarray) -> str:
-    """Write the occurrences of a block, sorted by place; returns the path."""
-    out, path = create(folder, "occurrences")
-    packed = {"place": "DELTA_BINARY_PACKED", "code": "DELTA_BINARY_PACKED"}
+    counts = np.diff(words.first)
+    keys = mix(words.hashes + np.repeat(langs, counts))
+    # A gap before the first word of a text and the first behind a line feed.
+    gaps = np.zeros(len(keys) + 1, np.int32)
+    gaps[words.first[:-1]] = 1
+    gaps[np.searchsorted(words.begin, np.flatnonzero(words.data == 10))] = 1
+    places = np.arange(len(keys), dtype=np.int32) + np.cumsum(gaps[:-1], dtype=np.int32)
+    begin, end, first = words.begin, words.end, words.first
+    del words
+    keys, sample, codes, sums = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    found = [plain[a:b] for a, b in zip(begin[sample].tolist(), end[sample].tolist())]
+    return places, codes, keys, sums, np.searchsorted(first, sample, side="right") - 1, found
+
+
+def _save(folder: str, name: str, table: pa.Table, **options) -> str:
+    out, path = create(folder, name)
     with out:
-        pq.write_table(pa.table({"place": pa.array(places, pa.int64()), "code": pa.array(codes, pa.int32())}), out, use_dictionary=False, column_encoding=packed)
+        pq.write_table(table, out, **options)
     return path
 
 
-def load_relation(path: str) -> tuple[np.ndarray, np.ndarray]:
+def _load(path: str) -> pa.Table:
     store, inner = locate(path)
     with store.open_input_file(inner) as f:
-        table = pq.read_table(f)
-    return table.column("place").to_numpy(), table.column("code").to_numpy()
+        return pq.read_table(f)
+
 
+def save_relation(folder: str, places: np.ndarray, codes: np.ndarray) -> str:
+    """Write the occurrences of a block, sorted by place; returns the path."""
+    packed = {"place": "DELTA_BINARY_PACKED", "code": "DELTA_BINARY_PACKED"}
+    columns = {"place": pa.array(places, pa.int32()), "code": pa.array(codes, pa.int32())}
+    return _save(folder, "occurrences", pa.table(columns), use_dictionary=False, column_encoding=packed)
 
-def _rows(block: int, path: str, counts: np.ndarray, columns: dict[str, pa.Array]) -> Iterator[pa.RecordBatch]:
-    """One row for each code of a block; the first one names the block's file."""
-    for lo in range(0, len(counts), ROWS):
-        n = min(ROWS, len(counts) - lo)
-        fixed = {
-            "block": pa.array(np.full(n, block), pa.int64()),
-            "code": pa.array(np.arange(lo, lo + n), pa.int32()),
-            "n": pa.array(counts[lo : lo + n], pa.int64()),
-            "path": pa.array([None if lo else path] + [None] * (n - 1), pa.string()),
-        }
-        yield pa.record_batch({**fixed, **{k: c.slice(lo, n) for k, c in columns.items()}})
 
+def _first_relation(folder: str, block_bytes: int, parts: int):
+    """Write the occurrences of words and the words; pass on counts by part."""
 
-def _first_relation(folder: str, block_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for piece in pieces(batch, "text", block_bytes):
-                langs = piece.column("lang").dictionary_encode()
-                numbers = mix(langs.indices.to_numpy().astype(np.uint64))
-                places, codes, text, words, counts = occurrences(piece.column("text"), numbers)
-                if len(places):
-                    named = langs.take(pa.array(text, pa.int64())).cast(pa.string())
-                    path = save_relation(folder, places, codes)
-                    yield from _rows(block, path, counts, {"lang": named, "word": pa.array(words, pa.binary()).cast(pa.string())})
-                    block += 1
+                places, codes, keys, counts, text, words = occurrences(piece.column("text"), piece.column("lang_key").to_numpy().view(np.uint64))
+                if not len(places):
+                    continue
+                named = pa.table({"lang": piece.column("lang").take(pa.array(text)), "word": pa.array(words, pa.binary()).cast(pa.string())})
+                totals = named.append_column("n", pa.array(counts)).group_by("lang").aggregate([("n", "sum")])
+                cut = np.append(np.searchsorted(keys, range_starts(parts)), len(keys))
+                yield from _packed(block, save_relation(folder, places, codes), _save(folder, "words", named, compression="zstd"), keys, counts, cut, totals)
+                block += 1
 
     return run
 
 
-def lengthen(places: np.ndarray, codes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+PACKED = "part bigint, block bigint, path string, texts string, start bigint, keys binary, counts binary, langs array<string>, words array<bigint>"
+
+
+def _packed(
+    block: int, path: str, texts: str | None, keys: np.ndarray, counts: np.ndarray, cut: np.ndarray, totals: pa.Table | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The counts of a block, whose codes ``cut[p]`` to ``cut[p + 1]`` go to
+    part ``p``. The first row also holds the block's words by language."""
+    counts = counts.astype(np.uint32)
+    langs, words = ([totals.column(c).to_pylist() for c in ("lang", "n_sum")]) if totals else (None, None)
+    for p in np.flatnonzero(np.diff(cut)).tolist():
+        a, b = int(cut[p]), int(cut[p + 1])
+        yield pa.record_batch(
+            {
+                "part": [p],
+                "block": [block],
+                "path": [path],
+                "texts": pa.array([texts], pa.string()),
+                "start": [a],
+                "keys": [squeeze(keys[a:b])],
+                "counts": [counts[a:b].tobytes()],
+                "langs": pa.array([langs], pa.list_(pa.string())),
+                "words": pa.array([words], pa.list_(pa.int64())),
+            }
+        )
+        langs = words = None
+
+
+def lengthen(places: np.ndarray, codes: np.ndarray, ids: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Join a relation with itself at the next place.
 
-    ``ids`` holds the number of each code's phrase, or -1 if it is dropped.
-    Returns the new places and codes, and for each code the numbers of its
-    first and last part and its occurrences.
+    ``ids`` holds the number of each code's phrase, below ``known``, or -1 if
+    it is dropped. Returns the new places and codes, and for each code its key
+    (the first part's number times ``known`` plus the last part's) and count.
     """
-    kept = ids[codes] >= 0
-    places, codes = places[kept], codes[kept].astype(np.int64)
+    numbers = ids[codes]
+    kept = numbers >= 0
+    places, numbers = places[kept], numbers[kept].astype(np.uint64)
     next_to = np.flatnonzero(places[1:] == places[:-1] + 1)
-    pairs, which, counts = np.unique(codes[next_to] * len(ids) + codes[next_to + 1], return_inverse=True, return_counts=True)
-    return places[next_to], which, ids[pairs // len(ids)], ids[pairs % len(ids)], counts
+    keys, codes, counts = np.unique(numbers[next_to] * np.uint64(known) + numbers[next_to + 1], return_inverse=True, return_counts=True)
+    return places[next_to], codes, keys, counts
+
+
+def squeeze(keys: np.ndarray) -> bytes:
+    """Sorted keys as compressed differences, equal bytes of all keys side by side."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return pa.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), codec="zstd", asbytes=True)
+
+
+def unsqueeze(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, decompressed_size=8 * n, codec="zstd"), np.uint8).reshape(8, n)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def _next_relation(folder: str):
+def _next_relation(folder: str, known: int, parts: int):
+    """Write the occurrences of longer phrases; pass on their counts by part."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in groups(batches, ["block"]):
             for lo, hi in zip(starts[:-1], starts[1:]):
-                known = table.slice(lo, hi - lo)
-                # The row with the path comes first and has no phrase.
-                places, codes = load_relation(known.column("path")[0].as_py())
+                rows = table.slice(lo, hi - lo).combine_chunks()
+                relation = _load(rows.column("path")[0].as_py())
+                places, codes = (relation.column(c).to_numpy() for c in ("place", "code"))
                 ids = np.full(int(codes.max()) + 1, -1)
-                ids[known.column("code").to_numpy()[1:]] = known.column("id").to_numpy()[1:]
-                places, codes, first, last, counts = lengthen(places, codes, ids)
-                if len(places):
-                    block = known.column("block")[0].as_py()
-                    yield from _rows(block, save_relation(folder, places, codes), counts, {"first": pa.array(first), "last": pa.array(last)})
+                for n, own, numbers in zip(*(rows.column(c).to_pylist() for c in ("n", "codes", "ids"))):
+                    ids[unsqueeze(own, n).astype(np.int64)] = unsqueeze(numbers, n)
+                places, codes, keys, counts = lengthen(places, codes, ids, known)
+                if not len(places):
+                    continue
+                # Runs of neighbouring keys stay together, which packs them well,
+                # and are dealt by hash, which spreads the partners of a common word.
+                part = (mix(keys >> np.uint64(12)) % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                renamed = np.empty(len(order), np.int32)
+                renamed[order] = np.arange(len(order), dtype=np.int32)
+                cut = np.searchsorted(part[order], np.arange(parts + 1))
+                path = save_relation(folder, places, renamed[codes])
+                yield from _packed(rows.column("block")[0].as_py(), path, None, keys[order], counts[order], cut)
+
+    return run
+
+
+def _add_up(known: int, parts: int, min_count: int):
+    """Sum the counts of each part. Frequent phrases are passed on with a
+    number, and to each block the numbers of its own. ``new`` lists the codes
+    that no block before has in this part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in groups(batches, ["part"]):
+            for lo, hi in zip(starts[:-1], starts[1:]):
+                rows = table.slice(lo, hi - lo)
+                part = rows.column("part")[0].as_py()
+                counts = [np.frombuffer(c.as_buffer(), np.uint32) for c in rows.column("counts")]
+                keys = [unsqueeze(k.as_py(), len(c)) for k, c in zip(rows.column("keys"), counts)]
+                for langs, words in zip(rows.column("langs"), rows.column("words")):
+                    if langs.is_valid:
+                        yield _either(len(langs), {"lang": langs.values, "n": words.values})
+                found, sums = add_up(np.concatenate(keys), np.concatenate(counts).astype(np.int64))
+                found, sums = found[sums >= min_count], sums[sums >= min_count]
+                if not len(found):
+                    continue
+                phrase = {"id": part + parts * np.arange(len(found)), "first": found // np.uint64(known), "last": found % np.uint64(known), "n": sums}
+                yield _either(len(found), {k: pa.array(v.astype(np.int64)) for k, v in phrase.items()})
+                told = np.zeros(len(found), bool)
+                for i, own in enumerate(keys):
+                    at = np.minimum(np.searchsorted(found, own), len(found) - 1)
+                    hit = np.flatnonzero(found[at] == own)
+                    if len(hit):
+                        at, codes = at[hit], hit + rows.column("start")[i].as_py()
+                        ids, new = part + parts * at, ~told[at]
+                        told[at] = True
+                        columns = {name: rows.column(name).slice(i, 1).combine_chunks() for name in ("block", "path", "texts")}
+                        columns |= {"n": pa.array([len(hit)]), "codes": pa.array([squeeze(codes.astype(np.uint64))]), "ids": pa.array([squeeze(ids.astype(np.uint64))])}
+                        columns |= {name: pa.array([v[new]], pa.list_(pa.int64())) for name, v in (("new", codes), ("new_ids", ids))}
+                        yield _either(1, columns)
 
     return run
 
 
-def _known(found: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
-    """For every block its file, then its codes of frequent phrases with their numbers."""
-    files = found.where("path is not null").select("block", F.lit(-1).alias("code"), F.lit(-1).cast("bigint").alias("id"), "path")
-    codes = found.join(frequent.select("id", *keys), keys).select("block", "code", "id", F.lit(None).cast("string").alias("path"))
-    # A task for each block, whatever little the rows say about its work.
-    blocks = max(1, files.count())
-    return files.unionByName(codes).repartition(blocks, "block").sortWithinPartitions("block", "code")
+_EITHER = pa.schema(
+    [(name, pa.int64()) for name in ("id", "first", "last", "n", "block")]
+    + [(name, pa.string()) for name in ("path", "texts", "lang")]
+    + [("codes", pa.binary()), ("ids", pa.binary()), ("new", pa.list_(pa.int64())), ("new_ids", pa.list_(pa.int64()))]
+)
 
 
-def _frequent(found: DataFrame, keys: list[str], min_count: int) -> DataFrame:
-    """Phrases with at least ``min_count`` occurrences, numbered."""
-    counted = found.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    return settle(counted.withColumn("id", F.monotonically_increasing_id()), "frequent-phrases")
+def _either(rows: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    """Rows for a phrase (``id``), for what a block is told of its phrases
+    (``block``) or for a part of a language's words (``lang``)."""
+    return pa.record_batch([columns.get(f.name, pa.nulls(rows, f.type)) for f in _EITHER], schema=_EITHER)
+
+
+def _counted(packed: DataFrame, known: int, parts: int, min_count: int) -> DataFrame:
+    """The rows of ``_EITHER``, written: each part is added up by one task."""
+    by_part = packed.repartitionById(parts, F.col("part").cast("int")).sortWithinPartitions("part")
+    return settle(by_part.mapInArrow(_add_up(known, parts, min_count), from_arrow_schema(_EITHER)), "frequent-phrases")
+
+
+def _phrases(counted: DataFrame) -> DataFrame:
+    return counted.where("id is not null").select("id", "first", "last", "n")
+
+
+def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    path, words = None, None
+    for batch in batches:
+        for i, texts in enumerate(batch.column("texts").to_pylist()):
+            if texts != path:
+                path, words = texts, _load(texts)
+            chosen = words.take(batch.column("new")[i].values).combine_chunks()
+            ids = pa.table({"id": batch.column("new_ids")[i].values, "lang": chosen.column("lang"), "word": chosen.column("word")})
+            yield from ids.combine_chunks().to_batches()
 
 
 def cut_scores(words: int, total: str = "total") -> Column:
@@ -189,19 +301,28 @@ def collocations(
     """
     spark = documents.sparkSession
     folder = work_dir(spark, "phrase-occurrences")
-    texts = documents.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    found = settle(texts.mapInArrow(_first_relation(folder, block_bytes), "block bigint, code int, n bigint, path string, lang string, word string"), "words")
-    totals = found.groupBy("lang").agg(F.sum("n").alias("total"))
-    keys = ["lang", "word"]
-    frequent = _frequent(found, keys, min_count)
-    known = frequent.select(
+    lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
+    texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), F.col(text_col).alias("text"))
+    parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    counted = _counted(texts.mapInArrow(_first_relation(folder, block_bytes, parts), PACKED), 1, parts, min_count)
+    totals = counted.where("lang is not null").groupBy("lang").agg(F.sum("n").alias("total"))
+    frequent = _phrases(counted)
+    # Each frequent word is read from the first block that has it.
+    named = counted.where(F.size("new") > 0).repartition("block").sortWithinPartitions("texts")
+    named = settle(named.select("texts", "new", "new_ids").mapInArrow(_read_words, "id bigint, lang string, word string"), "frequent-words")
+    known = named.join(frequent, "id").select(
         "id", "lang", "n", F.col("word").alias("phrase"), F.col("word").alias("end"), F.array("n").alias("firsts"), F.array("n").alias("lasts")
     )
     levels = []
     for words in range(2, longest + 1):
-        found = settle(_known(found, frequent, keys).mapInArrow(_next_relation(folder), "block bigint, code int, n bigint, path string, first bigint, last bigint"), "phrases")
-        keys = ["first", "last"]
-        frequent = _frequent(found, keys, min_count)
+        size = frequent.agg(F.max("id"), F.sum("n")).first()
+        ids, parts = (size[0] or 0) + 1, (size[1] or 0) // PART_KEYS + 1
+        blocks = counted.where("block is not null").select("block", "path", "n", "codes", "ids")
+        tasks = max(1, blocks.select("block").distinct().count())
+        by_block = blocks.repartition(tasks, "block").sortWithinPartitions("block")
+        counted = _counted(by_block.mapInArrow(_next_relation(folder, ids, parts), PACKED), ids, parts, min_count)
+        frequent = _phrases(counted)
+
         heads = known.select(F.col("id").alias("first"), "lang", "phrase", "firsts")
         tails = known.select(F.col("id").alias("last"), "end", "lasts")
         longer = frequent.join(heads, "first").join(tails, "last").select(
