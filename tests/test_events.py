@@ -129,3 +129,11 @@ def test_only_one_whole_json_object_is_decoded(spark):
     assert [rows[len(broken) + i]["key"] for i in range(len(fine))] == ["dup", "a", "{a", "a", None]
     assert math.isnan(rows[len(broken)]["fare_amount"])
     assert sorted(r["offset"] for r in ev.quarantine_events(messages).collect()) == list(range(len(broken)))
+
+
+def test_a_payload_cannot_imitate_the_end_of_an_object(spark):
+    # Made-up payloads that go on behind a whole object.
+    payloads = ['{"key":"a"},{"_end":1}]', '{"key":"a"},{"_end":1}', '{"key":"a"}', '{"key":"a"} {"key":"b"}', '{"key":"a"}]']
+    rows = spark.createDataFrame([(0, i, p) for i, p in enumerate(payloads)], "partition int, offset bigint, value string")
+    assert {r["offset"]: r["key"] for r in ev.decode_events(rows).collect()} == {0: None, 1: None, 2: "a", 3: None, 4: None}
+    assert {r["offset"] for r in ev.quarantine_events(rows).collect()} == {0, 1, 3, 4}

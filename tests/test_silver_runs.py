@@ -37,6 +37,8 @@ def test_extended_range_lands_each_ride_once(spark, tmp_dir):
     assert _rows(spark, silver) == want
     with pytest.raises(ValueError, match="another pickup range"):
         jobs.extend_silver(topic, silver, *second, "2015-01-05", landed=[first])
+    with pytest.raises(ValueError, match="fewer rides"):
+        jobs.extend_silver(topic.where("offset > 1"), silver, *first, "2015-01-05")
     assert _rows(spark, silver) == want
 
 
@@ -57,9 +59,10 @@ def test_lake_moves_to_another_format(spark, tmp_dir):
     rows = rows.unionByName(rows)
     day = jobs.migrate_lake(rows, silver, gold, "orc").first()
     assert (day["silver_rows"], day["missing_rows"], day["extra_rows"]) == (rows.count(), 0, 0)
-    # A ride added to the original is missing in the copy; copying again repeats every ride.
-    again = jobs.migrate_lake(rows, silver, gold, "orc").first()
-    assert (again["silver_rows"], again["missing_rows"], again["extra_rows"]) == (2 * rows.count(), 0, rows.count())
+    # Copying again would repeat every ride.
+    with pytest.raises(ValueError, match="already exists"):
+        jobs.migrate_lake(rows, silver, gold, "orc")
+    assert lake.read_silver(spark, silver, "orc").count() == rows.count()
 
 
 def test_object_store_settings():

@@ -142,3 +142,75 @@ def test_a_checkpoint_belongs_to_one_sink_and_filter(spark, tmp_dir):
     claim_checkpoint(spark, f"{tmp_dir}/checkpoint", "one")
     with pytest.raises(RuntimeError):
         claim_checkpoint(spark, f"{tmp_dir}/checkpoint", "two")
+
+
+def test_new_checkpoint_on_existing_batch_dirs_is_refused(spark, tmp_dir):
+    topic = _topic_with_files(spark, os.path.join(tmp_dir, "topic"))
+    out, args = os.path.join(tmp_dir, "batches"), ("2012-01-01", "2012-12-31", "2015-01-05")
+    run = lambda checkpoint: ingest.start_batch_dir_ingest(spark, topic, out, os.path.join(tmp_dir, checkpoint), *args, max_per_trigger=1).awaitTermination()
+    run("ck1")
+    once = _rows(ingest.read_batch_dirs(spark, out))
+    with pytest.raises(RuntimeError):
+        run("ck2")
+    run("ck1")
+    assert _rows(ingest.read_batch_dirs(spark, out)) == once
+
+
+def _send(spark, folder, rows):
+    """Messages (payload, second of sending) as one more file of a topic folder."""
+    offset = len(os.listdir(folder)) * 100 if os.path.isdir(folder) else 0
+    sent = spark.createDataFrame([(offset + i, v if v is None else v.encode(), t) for i, (v, t) in enumerate(rows)], "offset bigint, value binary, t int")
+    fixed = [F.lit(None).cast("binary").alias("key"), "value", F.lit("rides").alias("topic"), F.lit(0).alias("partition"), "offset"]
+    time = F.timestamp_seconds(F.lit(1_400_000_000) + F.col("t")).alias("timestamp")
+    sent.select(*fixed, time, F.lit(0).alias("timestampType")).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_resent_messages_are_dropped_across_batches_and_restarts(spark, tmp_dir):
+    folder, out, checkpoint = (os.path.join(tmp_dir, n) for n in ("topic", "out", "ck"))
+
+    def run():
+        rows = live.live_drop_resent(read_topic_stream(spark, Transport.folder(folder), max_per_trigger=1))
+        live.start_append_files(spark, rows, out, checkpoint).awaitTermination()
+
+    _send(spark, folder, [("a", 0), ("a", 60), ("b", 5000), (None, 0), (None, 0), ("", 0), ("", 0)])
+    _send(spark, folder, [("b", 5100), ("c", -90_000_000), ("a ", 0)])  # an old message is no copy
+    run()
+    _send(spark, folder, [("a", 3000), ("c", -90_000_000), ("d", 0), (None, 0)])
+    run()
+    got = sorted(bytes(r["value"]).decode() if r["value"] is not None else "-" for r in spark.read.parquet(out).collect())
+    assert got == ["", "", "-", "-", "-", "a", "a ", "b", "c", "d"]
+
+
+def test_busiest_places_share_ranks_and_count_late_rides(spark, tmp_dir):
+    folder, table, checkpoint = (os.path.join(tmp_dir, n) for n in ("topic", "places", "ck"))
+    ride = lambda day, lon, lat=40.755: f'{{"pickup_datetime":"2013-05-{day} 10:00:00 UTC","pickup_longitude":{lon},"pickup_latitude":{lat}}}'
+
+    def run():
+        counts = live.live_rides_by_place(read_topic_stream(spark, Transport.folder(folder), max_per_trigger=1))
+        start_complete_table(counts, table, checkpoint, report=lambda t: live.busiest_places(t, top=2)).awaitTermination()
+        return sorted((r["ride_date"].day, r["cell_lon"], r["place_rank"], r["total_rides"]) for r in spark.read.parquet(table).collect())
+
+    _send(spark, folder, [(ride("01", -73.985), 0), (ride("01", -73.985), 1), (ride("01", -73.975), 2), (ride("01", -73.965), 3), (ride("02", -73.985), 4)])
+    _send(spark, folder, [(ride("01", 0, 0), 0), (ride("01", '"-73.9"'), 0), (ride("01", "null"), 0), (ride("xx", -73.9), 0), ("[]", 0), (None, 0)])
+    assert run() == [(1, -7399, 1, 2), (1, -7398, 2, 1), (1, -7397, 2, 1), (2, -7399, 1, 1)]
+    _send(spark, folder, [(ride("01", -73.965), 90_000), (ride("01", -73.965), 90_001)])  # late rides
+    assert run() == [(1, -7399, 2, 2), (1, -7397, 1, 3), (2, -7399, 1, 1)]
+
+
+def test_busy_periods_of_a_stream_equal_those_of_a_batch(spark, tmp_dir):
+    from triplake.operators.periods import busy_periods, ride_slots
+
+    # Made-up rides: key, pickup text, longitude. The gaps are 30 minutes, then a second more.
+    rides = [("a", "2013-05-01 23:40:00 UTC", -73.985), ("b", "2013-05-02T00:10:00Z", -73.985), ("c", "2013-05-02 00:40:01.5 utc", -73.985)]
+    rides += [("d", "2013-05-02 01:10:01", -73.985), ("a", "2013-05-02 01:10:02", -73.975), ("a", "2013-05-02 01:12:00", -73.975)]
+    rides += [("e", "2013-05-02", -73.985), ("f", "2013-05-02 00:10:00 UTC", 0), ("g", None, -73.985), ("b", "2013-05-02 00:10:00", -73.985)]
+    value = lambda k, t, lon: f'{{"key":"{k}","pickup_longitude":{lon},"pickup_latitude":{40.755 if lon else 0}' + (f',"pickup_datetime":"{t}"}}' if t else "}")
+    folder, table, checkpoint = (os.path.join(tmp_dir, n) for n in ("topic", "periods", "ck"))
+    for part in (rides[1::2], rides[::2]):
+        _send(spark, folder, [(value(*r), 0) for r in part])
+    slots = ride_slots(ev.decode_events(read_topic_stream(spark, Transport.folder(folder), max_per_trigger=1), keep=[]))
+    start_complete_table(slots, table, checkpoint, report=busy_periods).awaitTermination()
+    batch = busy_periods(ride_slots(ev.decode_events(read_topic(spark, Transport.folder(folder)), keep=[])))
+    assert _rows(spark.read.parquet(table)) == _rows(batch)
+    got = [(r["cell_lon"], r["period_start"].strftime("%d %H:%M:%S"), r["period_end"].strftime("%d %H:%M:%S"), r["total_rides"]) for r in batch.orderBy("period_start").collect()]
+    assert got == [(-7399, "01 23:40:00", "02 00:10:00", 2), (-7399, "02 00:40:01", "02 01:10:01", 2)]

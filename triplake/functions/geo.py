@@ -37,6 +37,17 @@ def in_box(box: Box, on: str = "pickup") -> Column:
     raise ValueError(f"on must be pickup, dropoff, both or either, not {on!r}")
 
 
+def grid_cell(coordinate: Column, degrees: float = 0.01) -> Column:
+    """Number of the grid cell that a coordinate lies in: ``floor(coordinate / degrees)``."""
+    return F.floor(coordinate / F.lit(degrees)).cast("bigint")
+
+
+def has_position(lon: Column, lat: Column) -> Column:
+    """False for a null or not finite coordinate and for (0, 0), which means no position."""
+    finite = lambda c: ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
+    return F.coalesce(finite(lon) & finite(lat) & ~((lon == 0) & (lat == 0)), F.lit(False))
+
+
 # Mean Earth radius in kilometres (IUGG).
 EARTH_RADIUS_KM = 6371.0088
 

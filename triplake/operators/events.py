@@ -31,7 +31,7 @@ def encode_events(trips: DataFrame) -> DataFrame:
 
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = T.StructField("_end", T.IntegerType(), True)
+_END = T.StructField("_end", T.LongType(), True)
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
@@ -39,10 +39,13 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
 
     Spark's reader ignores what follows a complete value. The payload is
     therefore read as the first of two array elements, and only counts when
-    the second one is found right behind it.
+    the second one is found right behind it. That one holds a hash of the
+    payload, which no payload can contain.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), T.ArrayType(T.StructType([*schema.fields, _END])), _STRICT)
-    whole = F.filter(F.array(pair), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1))["_end"] == 1))
+    mark = F.xxhash64(text)
+    marked = F.concat(F.lit("["), text, F.lit(',{"_end":'), mark.cast("string"), F.lit("}]"))
+    pair = F.from_json(marked, T.ArrayType(T.StructType([*schema.fields, _END])), _STRICT)
+    whole = F.filter(F.array(pair), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1))["_end"] == mark))
     return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 

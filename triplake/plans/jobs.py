@@ -138,9 +138,12 @@ def migrate_lake(silver: DataFrame, silver_root: str, gold_root: str, fmt: str)
     and revenue, and the rows that the copy lacks (``missing_rows``) or has
     beyond the original (``extra_rows``). Rows are compared on all columns as
     multisets: both sides are counted per distinct row in one aggregate,
-    which needs no join and combines repeated rows before the shuffle.
+    which needs no join and combines repeated rows before the shuffle. A
+    table that already exists is refused, since its rows would count twice.
     """
     spark = silver.sparkSession
+    if path_exists(spark, silver_root):
+        raise ValueError(f"{silver_root} already exists; migrate to a new path")
     lake.append_silver_batch(silver, silver_root, fmt)
     moved = lake.read_silver(spark, silver_root, fmt)
     gold_backfill(moved, gold_root, fmt=fmt)
@@ -173,7 +176,8 @@ def extend_silver(
     ``landed`` lists the ranges of the earlier runs; a ride in one of them is
     left to that run. A run owns its processing day in silver: repeating it
     replaces that day with the same rows and touches no other day. A day that
-    already holds rides of another range is refused.
+    already holds rides of another range is refused, and so is a repeat that
+    finds fewer rides than landed before: the topic no longer has them all.
     """
     spark, day = messages.sparkSession, _day(run_date)
     pickup = F.col("pickup_datetime")
@@ -186,6 +190,8 @@ def extend_silver(
         own = taken([(start, end)]) & (~taken(landed) if landed else F.lit(True))
         if not held.where(~F.coalesce(own, F.lit(False))).isEmpty():
             raise ValueError(f"silver's processing day {day.isoformat()} holds rides of another pickup range")
+        if rows.count() < held.count():
+            raise ValueError(f"the topic has fewer rides than silver's processing day {day.isoformat()} holds")
     lake.replace_silver_days(stamp_processing_date(rows, day), silver_root, fmt)
 
 

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from triplake.functions.dates import ride_date
 from triplake.operators import events as ev
-from triplake.operators import quality, revenue, star, trips
+from triplake.operators import fares, periods, profile, quality, revenue, star, summaries, trips, zones
 from triplake.plans import jobs
-from triplake.schema import CITY_BOX, PROCESS_COLUMNS, SILVER_SCHEMA, TRIP_SCHEMA
+from triplake.schema import CITY_BOX, CITY_ZONES, PROCESS_COLUMNS, SILVER_SCHEMA, TRIP_SCHEMA
 from triplake.session import work_dir
 from triplake.sources import lake
 from triplake.sources.transport import Transport, publish, read_topic
@@ -219,9 +219,36 @@ def week_restatements(spark: SparkSession, root: str) -> DataFrame:
     return revenue.week_restatements(landed_rides(spark, root))
 
 
+def zone_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of bronze trips by the drawn city zone of their pickup."""
+    return zones.zone_revenue(ride_records(spark, root), CITY_ZONES)
+
+
+def busy_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken runs of bronze rides at each pickup place, with start, end and size."""
+    return periods.busy_periods(periods.ride_slots(ride_records(spark, root)))
+
+
+def ride_day_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Write a summary of each ride day to gold, then answer every month and year from the summaries."""
+    out = work_dir(spark, "gold-day-summaries")
+    summaries.summarise_days(ride_records(spark, root)).write.parquet(out)
+    return summaries.months_and_years(spark.read.parquet(out))
+
+
+def predict_fares(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the fares of the rides of 2014, learning from those of earlier years."""
+    return fares.predict_fares(ride_records(spark, root), "2014-01-01", "2015-01-01")
+
+
 # Quality
 
 
+def profile_trips(spark: SparkSession, root: str) -> DataFrame:
+    """How complete, varied and spread out each field of the bronze trips is."""
+    return profile.profile_trips(ride_records(spark, root))
+
+
 def clean_trips(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean trips as a silver table and return it."""
     out = work_dir(spark, "silver-clean")

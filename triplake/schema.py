@@ -79,3 +79,11 @@ class Box:
 # The city box used by the location filters: longitude -74.00 to -73.95,
 # latitude 40.70 to 40.80, bounds included.
 CITY_BOX = Box(-74.00, -73.95, 40.70, 40.80)
+
+# Outlines of three parts of the city, as (longitude, latitude) corners. North
+# and south share a border, whose points belong to the zone listed first.
+CITY_ZONES = {
+    "north": [(-74.0207, 40.7611), (-73.9504, 40.7408), (-73.9301, 40.8013), (-73.9906, 40.8209)],
+    "south": [(-74.0302, 40.6807), (-73.9409, 40.6804), (-73.9504, 40.7408), (-73.9803, 40.7102), (-74.0207, 40.7611)],
+    "airport": [(-73.8903, 40.7602), (-73.8604, 40.7607), (-73.8601, 40.7804), (-73.8906, 40.7801)],
+}

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "triplake", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -61,3 +61,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared root for one run of a job; whoever
     writes there creates it."""
     return f"{shared_root(spark)}/triplake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared root and read back: later steps see one
+    fixed version of them, and a lost executor costs no earlier step."""
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

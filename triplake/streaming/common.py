@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -31,6 +33,17 @@ def guard_sink_checkpoint(spark: SparkSession, sink_path: str, checkpoint: str)
         )
 
 
+def guard_batch_dirs(spark: SparkSession, out_root: str, checkpoint: str) -> None:
+    """Refuse to start a fresh checkpoint on micro-batch directories that exist.
+
+    It would number its batches from 0 again, replace the first directories
+    with other messages and leave the later ones beside them.
+    """
+    used = any(path_exists(spark, f"{checkpoint.rstrip('/')}/{part}") for part in ("commits", "offsets"))
+    if path_exists(spark, out_root) and not used:
+        raise RuntimeError(f"{out_root} already holds micro-batches but checkpoint {checkpoint} is new; resume with their own checkpoint or write elsewhere")
+
+
 def claim_checkpoint(spark: SparkSession, checkpoint: str, owner: str) -> None:
     """Tie a checkpoint to one sink and filter, named by ``owner``.
 
@@ -94,6 +107,7 @@ def start_complete_table(
     trigger: str | None = None,
     fmt: str = "parquet",
     state_partitions: int | None = None,
+    report: Callable[[DataFrame], DataFrame] = lambda table: table,
 ) -> StreamingQuery:
     """Run a streaming aggregate in complete mode and replace a table with the
     whole result on every trigger.
@@ -103,10 +117,12 @@ def start_complete_table(
     failure writes the same table again. Input is aggregated partially on
     each micro-batch's partitions before the state shuffle, so a small
     ``state_partitions`` suffices for calendar-sized state at any input rate.
+    ``report`` turns the whole result into the table to write; it may use what
+    streams cannot, such as a ranking.
     """
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(out_path)
+        report(batch).write.mode("overwrite").format(fmt).save(out_path)
 
     writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
     return start_with_partitions(with_trigger(writer, trigger), aggregate.sparkSession, state_partitions)

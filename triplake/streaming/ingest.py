@@ -23,7 +23,7 @@ from triplake.operators.trips import filter_pickup_range, stamp_processing_date
 from triplake.schema import PROCESS_COLUMNS, SILVER_SCHEMA
 from triplake.sources.lake import write_batch_dir
 from triplake.sources.transport import Transport, read_topic_stream
-from triplake.streaming.common import claim_checkpoint, guard_sink_checkpoint, with_trigger
+from triplake.streaming.common import claim_checkpoint, guard_batch_dirs, guard_sink_checkpoint, with_trigger
 
 
 def silver_rows(
@@ -91,8 +91,10 @@ def start_batch_dir_ingest(
     its own ``batch_id=N`` directory, so a retried batch adds nothing.
 
     Keep ``out_root`` apart from any file-sink table: that sink's commit log
-    would hide these directories.
+    would hide these directories. A new checkpoint is refused where
+    ``out_root`` exists.
     """
+    guard_batch_dirs(spark, out_root, checkpoint)
     claim_checkpoint(spark, checkpoint, json.dumps({"sink": out_root.rstrip("/"), "start": str(start), "end": str(end)}))
     rows = silver_rows(read_topic_stream(spark, transport, max_per_trigger), start, end, run_date)
 

@@ -10,10 +10,12 @@ calendar units, not rides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from triplake.functions.geo import in_box
+from triplake.functions.dates import ride_date
+from triplake.functions.geo import grid_cell, has_position, in_box
 from triplake.operators.events import decode_events
 from triplake.operators.revenue import revenue_by_ride_day, weekly_revenue
 from triplake.schema import CITY_BOX, SILVER_SCHEMA, Box
@@ -35,6 +37,48 @@ def live_location_rows(messages: DataFrame, box: Box = CITY_BOX) -> DataFrame:
     return decode_events(messages).where(in_box(box, "pickup"))
 
 
+PLACE = ["cell_lon", "cell_lat"]
+
+
+def live_rides_by_place(messages: DataFrame, cell_degrees: float = 0.01) -> DataFrame:
+    """Streaming number of rides of each ride day and pickup grid cell.
+
+    Rides without a readable date or a position are left out. Late rides
+    count on their own day. The state holds a row for each day and place.
+    """
+    lon, lat = F.col("pickup_longitude"), F.col("pickup_latitude")
+    day = ride_date(F.col("pickup_datetime"))
+    placed = decode_events(messages, keep=[]).where(has_position(lon, lat) & day.isNotNull())
+    cells = [grid_cell(c, cell_degrees).alias(name) for c, name in zip((lon, lat), PLACE)]
+    return placed.groupBy(day.alias("ride_date"), *cells).agg(F.count(F.lit(1)).alias("total_rides"))
+
+
+def busiest_places(rides: DataFrame, top: int = 10) -> DataFrame:
+    """The places of each ride day with rank ``top`` or better by their rides;
+    equal numbers share a rank, so there can be more than ``top``."""
+    rank = F.rank().over(Window.partitionBy("ride_date").orderBy(F.col("total_rides").desc()))
+    ranked = rides.withColumn("place_rank", rank).where(F.col("place_rank") <= top)
+    return ranked.select("ride_date", *PLACE, "place_rank", "total_rides")
+
+
+def live_drop_resent(messages: DataFrame, remember: str = "3 hours") -> DataFrame:
+    """Messages without their re-sent copies, decided as they arrive.
+
+    A payload is remembered by its hash for ``remember`` after it arrived;
+    choose more than producers take to re-send one. What counts is the time
+    of arrival, so messages with old or disordered timestamps are neither
+    dropped nor forgotten early. Null and empty payloads are never copies.
+    """
+    filled = F.length("value") > 0
+    own = F.when(~F.coalesce(filled, F.lit(False)), F.struct("partition", "offset"))
+    keyed = messages.select(
+        "partition", "offset", F.col("timestamp").alias("sent_at"), "value",
+        F.when(filled, F.sha2("value", 256)).alias("payload"), own.alias("own"), F.current_timestamp().alias("arrived"),
+    )
+    once = keyed.withWatermark("arrived", remember).dropDuplicatesWithinWatermark(["payload", "own"])
+    return once.select("partition", "offset", "sent_at", "value")
+
+
 def start_append_files(
     spark: SparkSession, rows: DataFrame, out_path: str, checkpoint: str, trigger: str | None = None, fmt: str = "parquet"
 ) -> StreamingQuery:
