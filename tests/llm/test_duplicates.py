@@ -93,3 +93,12 @@ def test_copies_near_their_original_only_form_one_class(spark):
         texts.append(" ".join(copy))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(8)
     assert near_documents(docs).where("kept").count() == 1
+
+
+def test_many_equal_vectors_count_without_being_paired(spark):
+    # Made-up vectors: many copies of one, a scaled copy, a near one and a far one.
+    base, near, far = [1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [3.0, -1.0, 0.0]
+    rows = [(i, base) for i in range(5, 100_005)] + [(1, near), (2, far), (3, [2.0, 4.0, 6.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").repartition(8)
+    got = near_vectors(table).groupBy("component_id", "n_links").count().collect()
+    assert sorted(map(tuple, got)) == [(1, 100_001, 100_002), (2, 0, 1)]

@@ -99,3 +99,29 @@ def test_items_inside_long_documents_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 7), (2, 7), (5, 8)]
     assert decontamination.find_contained(documents, bench.limit(0)).count() == 0
     assert decontamination.find_contained(documents.limit(0), bench).count() == 0
+
+
+def test_shared_parameters_give_few_rules_and_the_same_verdicts(spark):
+    from itertools import combinations
+
+    # Made-up urls: unwanted pages share ten parameters, some good pages share one host.
+    shared = "&".join(f"p{i}=v{i}" for i in range(10))
+    rows = [(f"http://shop{i % 3}.test/list?{shared}&n={i}", True) for i in range(30)]
+    rows += [(f"http://news.test/{i % 2}/a{i}", i % 5 == 0) for i in range(60)] + [("http://bad.test/x", True)] * 25 + [("http://bad.test/y", False)] * 3
+    labelled = spark.createDataFrame(rows, "url string, unwanted boolean")
+    rules = url_rules.mine_rules(labelled)
+    assert 0 < rules.select("tokens").distinct().count() < 10
+
+    asked = ["http://any.test/?p3=z", "http://any.test/?v7", "http://bad.test/", "http://bad.test/y", "http://news.test/0/a5", "http://shop0.test/", "http://x.test/list", None]
+    pages = spark.createDataFrame(list(enumerate(asked)), "page_id bigint, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(pages, rules, host_rules=()).collect()}
+    # Plain search: all combinations of up to three tokens that imply an unwanted page.
+    tokens = lambda frame: [set(r[0]) for r in frame.select(url_rules.url_tokens(frame["url"])).collect()]
+    known, proven = list(zip(tokens(labelled), (u for _, u in rows))), set()
+    for held in tokens(pages):
+        for n in (1, 2, 3):
+            for rule in combinations(sorted(held), n):
+                hits = [bad for have, bad in known if have >= set(rule)]
+                if sum(hits) >= 20 and sum(hits) >= 0.8 * len(hits):
+                    proven.add(rule)
+    assert got == {i: "block" if any(held >= set(r) for r in proven) else "allow" for i, held in enumerate(tokens(pages))}

@@ -5,8 +5,9 @@ most ``sqrt(2 - 2c)``. Each hash table adds up several quantised random
 projections, ``floor((a.x + b) / width)``; near vectors share a whole bucket
 with a known probability, and the number of tables follows from it and the
 wanted recall. The vectors of a bucket are then compared exactly, in double
-precision. Large buckets are cut into blocks and every pair of blocks is a
-task of its own, so no task and no row count follows the square of a bucket.
+precision. Equal vectors are compared as one that counts several times. Large
+buckets are cut into blocks and every pair of blocks is a task of its own, so
+no task holds a whole bucket.
 
 Links are counted, not written out: a pair counts in the first table in
 which it meets, and each task passes on only a count per vector and the
@@ -96,7 +97,7 @@ def _compared(cosine: float):
             ids = table.column("id").to_numpy()
             part = table.column("block").to_numpy()
             slot, left, right = (table.column(c).to_numpy() for c in ("slot", "left", "right"))
-            units, keys = table.column("unit").chunk(0), table.column("keys").chunk(0)
+            units, keys, copies = table.column("unit").chunk(0), table.column("keys").chunk(0), table.column("copies").to_numpy()
             counts: dict[int, int] = {}
             parent: dict[int, int] = {}
             for lo, hi in zip(starts[:-1], starts[1:]):
@@ -112,9 +113,11 @@ def _compared(cosine: float):
                 new = np.ones(len(i), bool)
                 for t in range(slot[lo]):
                     new &= k[i, t] != k[j, t]
-                i, j = ids[lo + i[new]], ids[lo + j[new]]
-                for v, n in zip(*np.unique(np.concatenate([i, j]), return_counts=True)):
-                    counts[int(v)] = counts.get(int(v), 0) + int(n)
+                i, j = lo + i[new], lo + j[new]
+                ends, which = np.unique(ids[np.concatenate([i, j])], return_inverse=True)
+                for v, n in zip(ends.tolist(), np.bincount(which, np.concatenate([copies[j], copies[i]]), len(ends)).tolist()):
+                    counts[v] = counts.get(v, 0) + int(n)
+                i, j = ids[i], ids[j]
                 for a, b in zip(i.tolist(), j.tolist()):
                     a, b = root_of(parent, a), root_of(parent, b)
                     if a != b:
@@ -148,7 +151,10 @@ def near_vectors(
     hashed = settle(
         given.mapInArrow(_hashed(depth, tables), "id bigint, unit binary, keys binary, buckets array<bigint>"), "vector-keys"
     )
-    entries = hashed.select("id", F.posexplode("buckets").alias("slot", "bucket"))
+    # Of equal vectors the one with the smallest id stands for all.
+    groups_ = hashed.groupBy("unit").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys"), F.first("buckets").alias("buckets"))
+    different = settle(groups_, "different-vectors")
+    entries = different.select("id", F.posexplode("buckets").alias("slot", "bucket"))
     sizes = entries.groupBy("slot", "bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     met = entries.join(sizes, ["slot", "bucket"]).withColumn("blocks", F.ceil(F.col("size") / BLOCK))
     placed = met.withColumn("block", F.pmod(F.xxhash64("id", "slot"), F.col("blocks")))
@@ -157,15 +163,18 @@ def near_vectors(
         "id", "slot", "bucket", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
     )
     keys = ["slot", "bucket", "left", "right"]
-    dealt = tasks.join(hashed.select("id", "unit", "keys"), "id").repartition(*keys).sortWithinPartitions(*keys)
+    dealt = tasks.join(different.select("id", "unit", "keys", "copies"), "id").repartition(*keys).sortWithinPartitions(*keys)
     found = settle(dealt.mapInArrow(_compared(cosine), "id bigint, root bigint, links bigint"), "vector-links")
     named = components(found, "id", "root")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    rows = given.select("id").join(links, "id", "left").join(named.withColumnRenamed("node", "id"), "id", "left")
-    component = F.coalesce("component", "id")
+    repeated = different.where("copies > 1").select("unit", F.col("id").alias("stands"), "copies")
+    members = hashed.select("id", "unit").join(repeated, "unit").select("id", "stands", "copies")
+    rows = given.select("id").join(members, "id", "left").withColumn("stands", F.coalesce("stands", "id"))
+    rows = rows.join(links.withColumnRenamed("id", "stands"), "stands", "left").join(named.withColumnRenamed("node", "stands"), "stands", "left")
+    component = F.coalesce("component", "stands")
     return rows.select(
         F.col("id").alias(id_col),
-        F.coalesce("links", F.lit(0).cast("bigint")).alias("n_links"),
+        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).cast("bigint").alias("n_links"),
         component.alias("component_id"),
         (component == F.col("id")).alias("kept"),
     )

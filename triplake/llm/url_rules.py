@@ -5,8 +5,10 @@ all its subdomains, and the longest fitting rule decides. Other URLs are
 judged by association rules: FP-growth finds combinations of URL tokens
 (parts of the host, path and query) that labelled pages have in common, and
 keeps those that imply an unwanted page with enough support and confidence.
-A rule is looked up by its rarest token, so a page meets only the rules that
-may fit it, and then has to hold all of the rule's tokens.
+Tokens that always come together, as the parameters of one script do, are mined
+as one, since every selection of them would be a rule of its own; any of them
+then fits. A rule is looked up by its rarest token, so a page meets only the
+rules that may fit it, and then has to hold all of the rule's tokens.
 """
 
 from __future__ import annotations
@@ -54,23 +56,40 @@ def host_rule(host: Column, path: Column, rules: tuple = HOST_RULES) -> Column:
     return found
 
 
+def inseparable(baskets: DataFrame, min_pages: int) -> DataFrame:
+    """``name, alike``: lists of tokens that stand on exactly the same pages, at
+    least ``min_pages`` of them unwanted, under the name of the first token.
+    No list is longer than one page's tokens."""
+    each = baskets.select("row", "unwanted", F.explode("tokens").alias("token"))
+    # Equal numbers of pages and equal hashes over them: the same pages.
+    pages = [F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("row")).alias("mark"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("other")]
+    tokens = each.groupBy("token").agg(F.count_if("unwanted").alias("bad"), *pages).where(F.col("bad") >= min_pages)
+    return tokens.groupBy("pages", "mark", "other").agg(F.min("token").alias("name"), F.collect_list("token").alias("alike")).select("name", "alike")
+
+
 def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules ``anchor, tokens, confidence`` from ``url, unwanted`` rows.
 
-    ``anchor`` is the rule's rarest token. A rule needs ``min_pages`` unwanted
+    ``tokens`` holds lists of tokens; a page must have one of each. ``anchor``
+    is one of the rarest list, and a rule has a row for each. A rule needs ``min_pages`` unwanted
     pages, a number that does not grow with the table. Rows with a null label teach
     nothing; without labelled rows there are no rules.
     """
     unwanted = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
-    baskets = labelled.where("unwanted is not null").select(F.concat(url_tokens(F.col("url")), unwanted).alias("items"))
+    known = labelled.where("unwanted is not null").select("unwanted", url_tokens(F.col("url")).alias("tokens"), F.monotonically_increasing_id().alias("row"))
+    known = settle(known, "labelled-urls")
+    alike = settle(inseparable(known, min_pages), "url-tokens")
+    named = known.select("row", F.explode("tokens").alias("name")).join(alike, "name").groupBy("row").agg(F.collect_list("name").alias("items"))
+    baskets = known.select("row", "unwanted").join(named, "row").select(F.concat("items", unwanted).alias("items"))
     # Half a page less keeps rounding from asking for one more.
     enough = (min_pages - 0.5) / max(baskets.count(), min_pages)
     model = FPGrowth(itemsCol="items", minSupport=enough, minConfidence=min_confidence).fit(baskets)
     proven = (F.col("consequent") == F.array(F.lit(UNWANTED))) & (F.col("support") >= enough)
     rules = model.associationRules.where(proven).select(F.col("antecedent").alias("tokens"), "confidence")
-    tokens = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    each = rules.select("*", F.explode("tokens").alias("token")).join(tokens, "token")
-    return settle(each.groupBy("tokens", "confidence").agg(F.min_by("token", F.struct("freq", "token")).alias("anchor")), "url-rules")
+    counts = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("name"), "freq")
+    each = rules.select("*", F.explode("tokens").alias("name")).join(counts, "name").join(alike, "name")
+    whole = each.groupBy("tokens", "confidence").agg(F.min_by("alike", F.struct("freq", "name")).alias("rarest"), F.collect_list("alike").alias("lists"))
+    return settle(whole.select(F.explode("rarest").alias("anchor"), F.col("lists").alias("tokens"), "confidence"), "url-rules")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, host_rules: tuple = HOST_RULES) -> DataFrame:
@@ -84,7 +103,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, host_rules: tuple = HOST_RULE
     given = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), url_tokens(url).alias("held"))
     given = given.withColumn("by_host", host_rule(F.col("host"), F.col("path"), host_rules))
     asked = given.where("by_host is null").select("page_id", "held", F.explode("held").alias("anchor"))
-    fitting = asked.join(rules, "anchor").where(F.size(F.array_except("tokens", "held")) == 0)
+    fitting = asked.join(rules, "anchor").where(F.forall("tokens", lambda alike: F.arrays_overlap(alike, F.col("held"))))
     mined = fitting.groupBy("page_id").agg(F.max("confidence").alias("confidence"))
     judged = given.join(mined, "page_id", "left")
     by_tokens = F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")
