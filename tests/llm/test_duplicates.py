@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from triplake.llm.near_documents import maybe_near, near_documents, sketches
+from triplake.llm.near_documents import joining_links, maybe_near, near_documents, sketches
 from triplake.llm.near_vectors import near_vectors
 
 
@@ -102,3 +102,27 @@ def test_many_equal_vectors_count_without_being_paired(spark):
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").repartition(8)
     got = near_vectors(table).groupBy("component_id", "n_links").count().collect()
     assert sorted(map(tuple, got)) == [(1, 100_001, 100_002), (2, 0, 1)]
+
+
+def test_joining_links_connect_what_brute_force_links():
+    rng = np.random.default_rng(5)
+    for percent in (50, 75, 100):
+        base = rng.integers(0, 1 << 60, 40).astype(np.uint64)
+        sets = [np.unique(np.concatenate([base[rng.random(40) < 0.85], rng.integers(0, 1 << 60, n).astype(np.uint64)])) for n in (0, 0, 2, 5, 9, 30) * 5]
+        sets += [sets[0], base[:1], base[:1]]
+        linked = [
+            (i, j) for j in range(len(sets)) for i in range(j)
+            if 100 * len(np.intersect1d(sets[i], sets[j])) >= percent * len(np.union1d(sets[i], sets[j]))
+        ]
+        starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+        found = list(joining_links(np.concatenate(sets), starts, np.arange(len(sets)), percent))
+        assert set(found) <= set(linked)
+        assert _classes(range(len(sets)), found) == _classes(range(len(sets)), linked)
+
+
+def test_documents_link_at_other_limits(spark):
+    # Made-up texts: pairs of which one is 1.7 times as long as the other.
+    texts = [" ".join(f"w{i}-{k}" for k in range(n)) for i in range(40) for n in (100, 170)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert near_documents(docs, percent=50).where("kept").count() == 40
+    assert near_documents(docs).where("kept").count() == 80

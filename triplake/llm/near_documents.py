@@ -21,8 +21,7 @@ one that is mostly of one class only the others are still compared.
 A group can hang together by a few documents only, such as an original whose
 copies are not near each other. Nodes that are still large and of several
 classes after all rounds are therefore compared in full, every block with
-every other, except for what is already in the largest class. The clearest
-pairs come first, since they join most of what would have to be confirmed.
+every other, except for what is already in the largest class.
 
 Confirmation. Minima only select pairs, and a finer sketch of the sets drops
 those that are clearly less similar before their texts are read. Every link is confirmed on the full
@@ -31,6 +30,7 @@ sets, of which each task gets those of one bounded group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -45,9 +45,8 @@ from triplake.llm.words import mix, ngram_hashes, pieces, seeds, split_words
 
 SHINGLE_WORDS = 5
 MINIMA = 32
-# Equal minima, of MINIMA, that make a pair worth confirming: a pair at the
-# limit has 24 on average and fewer than 14 once in about 25,000 times.
-LIKELY = 14
+# A pair at the limit may have too few equal minima to be confirmed this often.
+MISSED = 5e-5
 # A sketch deals a set's hashes into BINS and keeps one byte of each bin's
 # smallest; equal bytes estimate the similarity. Pairs up to SPREAD standard
 # deviations below the limit are confirmed.
@@ -61,7 +60,8 @@ PIVOTS = 2
 BLOCK = 512
 # Trees of each round and the levels that their paths may have.
 ROUNDS = ((0, 3, 1), (3, 12, 5))
-# After full comparisons: brings those whose paths left a large class to it.
+# After full comparisons that joined classes: brings those whose paths left
+# such a class to it.
 STRAYS = (12, 20, 1)
 
 
@@ -97,6 +97,14 @@ def sketches(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out.reshape(-1, BINS)
 
 
+def likely_minima(percent: int) -> int:
+    """Equal minima, of ``MINIMA``, that make a pair worth confirming."""
+    p, missed, k = percent / 100, 0.0, 0
+    while k < MINIMA and (missed := missed + math.comb(MINIMA, k) * p**k * (1 - p) ** (MINIMA - k)) <= MISSED:
+        k += 1
+    return k
+
+
 def maybe_near(a: np.ndarray, b: np.ndarray, limit: float, spread: float = SPREAD) -> np.ndarray:
     """Whether the sets behind the sketches ``a`` and ``b``, row by row, may
     have a similarity of ``limit``: up to ``spread`` deviations below it."""
@@ -140,9 +148,10 @@ def mix_fast(x: np.ndarray, factor: np.uint64) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _likely(percent: int, spread: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _likely(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within each leaf, the documents that may be near one of another class,
     as groups to confirm: ``team`` is the group's first id."""
+    enough = likely_minima(percent)
     for table, starts in groups(batches, ["node", "block"]):
         ids, known, node, size = (table.column(c).to_numpy() for c in ("id", "component", "node", "size"))
         minima = table.column("minima").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
@@ -155,10 +164,11 @@ def _likely(percent: int, spread: float, batches: Iterator[pa.RecordBatch]) -> I
             alike = np.zeros((hi - lo, hi - lo), np.int8)
             for j in range(m.shape[1]):
                 alike += m[:, j, None] == m[None, :, j]
-            ok = (alike >= LIKELY) & (k[:, None] != k[None, :]) & (4 * n[:, None] >= 3 * n[None, :]) & (4 * n[None, :] >= 3 * n[:, None])
+            fits = 100 * n[:, None] >= percent * n[None, :]
+            ok = (alike >= enough) & (k[:, None] != k[None, :]) & fits & fits.T
             i, j = np.nonzero(np.triu(ok, 1))
             cuts = range(0, len(i), PAIRS)
-            near = np.concatenate([np.zeros(0, bool), *(maybe_near(sketch[lo + i[c : c + PAIRS]], sketch[lo + j[c : c + PAIRS]], percent / 100, spread) for c in cuts)])
+            near = np.concatenate([np.zeros(0, bool), *(maybe_near(sketch[lo + i[c : c + PAIRS]], sketch[lo + j[c : c + PAIRS]], percent / 100) for c in cuts)])
             i, j = i[near], j[near]
             parent: dict[int, int] = {}
             for a, b in zip(i.tolist(), j.tolist()):
@@ -176,32 +186,44 @@ def _likely(percent: int, spread: float, batches: Iterator[pa.RecordBatch]) -> I
             )
 
 
-def _confirmed(numerator: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links that join classes, confirmed on full sets within each team."""
-        for table, starts in groups(batches, ["team", "node"]):
-            ids, known = table.column("id").to_numpy(), table.column("component").to_numpy()
-            found = []
-            for lo, hi in zip(starts[:-1], starts[1:]):
-                grams, at = shingle_sets(table.column("text").slice(lo, hi - lo))
-                sets = [grams[a:b] for a, b in zip(at[:-1], at[1:])]
-                parent: dict[int, int] = {}
-                for i in range(hi - lo):
-                    for j in range(i):
-                        a, b = root_of(parent, int(known[lo + i])), root_of(parent, int(known[lo + j]))
-                        small, large = sorted((sets[i], sets[j]), key=len)
-                        if a == b or 100 * len(small) < numerator * len(large):
-                            continue
-                        place = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                        both = int((large[place] == small).sum())
-                        if 100 * both >= numerator * (len(small) + len(large) - both):
-                            parent[max(a, b)] = min(a, b)
-                            found.append((int(ids[lo + i]), int(ids[lo + j])))
+def joining_links(grams: np.ndarray, starts: np.ndarray, known: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of sets at least ``percent`` alike that join two classes.
+
+    ``known`` holds each set's class so far. One set is compared with all later
+    ones at once, and only while one of them is still of another class.
+    """
+    sizes = np.diff(starts)
+    _, code, holders = np.unique(grams, return_inverse=True, return_counts=True)
+    shared = holders[code] > 1
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[shared]
+    code = code[shared]
+    first = np.searchsorted(owner, np.arange(len(sizes) + 1))
+    label, held = known.copy(), np.zeros(len(holders), bool)
+    for i in range(len(sizes) - 1):
+        later = sizes[i + 1 :]
+        wanted = (label[i + 1 :] != label[i]) & (100 * later >= percent * sizes[i]) & (100 * sizes[i] >= percent * later)
+        if not wanted.any():
+            continue
+        own, rest = code[first[i] : first[i + 1]], slice(first[i + 1], None)
+        held[own] = True
+        both = np.bincount(owner[rest][held[code[rest]]], minlength=len(sizes))[i + 1 :]
+        held[own] = False
+        for j in np.flatnonzero(wanted & (100 * both >= percent * (sizes[i] + later - both))) + i + 1:
+            if label[j] != label[i]:
+                label[label == label[j]] = label[i]
+                yield i, int(j)
+
+
+def _confirmed(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join classes, confirmed on full sets within each team."""
+    for table, starts in groups(batches, ["team", "node"]):
+        ids, known = table.column("id").to_numpy(), table.column("component").to_numpy()
+        for lo, hi in zip(starts[:-1], starts[1:]):
+            grams, at = shingle_sets(table.column("text").slice(lo, hi - lo))
+            found = [(ids[lo + i], ids[lo + j]) for i, j in joining_links(grams, at, known[lo:hi], percent)]
             if found:
                 yield pa.record_batch([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return run
-
 
 def _chosen(node: Column, minima: str = "minima") -> Column:
     """Children of a node for one document: one further minimum, and a second
@@ -294,35 +316,34 @@ def near_documents(
     twins = settle(twins, "equal-documents")
     single = signed.where("size > 0").join(twins.where("id != first").select("id"), "id", "left_anti")
 
-    links = named = None
     known = single.withColumn("component", F.col("id"))
+    links, named = None, known.select("id", "component").limit(0)
 
-    def join_classes(leaves: DataFrame, spread: float = SPREAD) -> None:
-        """Confirm the likely pairs of the leaves and join their classes."""
+    def join_classes(leaves: DataFrame) -> bool:
+        """Confirm the likely pairs of the leaves and join their classes;
+        whether there were any."""
         nonlocal links, named, known
         dealt = leaves.join(signed.select("id", "size", "minima", "sketch"), "id").repartition("node", "block").sortWithinPartitions("node", "block")
-        teams = settle(dealt.mapInArrow(partial(_likely, percent, spread), "team bigint, node bigint, id bigint, component bigint"), "likely-groups")
+        teams = settle(dealt.mapInArrow(partial(_likely, percent), "team bigint, node bigint, id bigint, component bigint"), "likely-groups")
         # Trees find the same group again and again; one of the equal ones is enough.
         same = teams.groupBy("team", "node").agg(F.bit_xor(F.xxhash64("id")).alias("who"), F.count(F.lit(1)).alias("n"))
         once = same.groupBy("team", "who", "n").agg(F.min("node").alias("node")).select("team", "node")
         asked = settle(teams.join(once, ["team", "node"]), "groups-to-confirm")
         # The list grows with the corpus, so it is never broadcast.
         texts = asked.hint("merge").join(given, "id").repartition("team", "node").sortWithinPartitions("team", "node")
-        found = settle(texts.mapInArrow(_confirmed(percent), "a bigint, b bigint"), "document-links")
+        found = settle(texts.mapInArrow(partial(_confirmed, percent), "a bigint, b bigint"), "document-links")
+        if found.isEmpty():
+            return False
         links = found if links is None else links.unionByName(found)
         named = components(links, "a", "b").withColumnRenamed("node", "id")
         known = single.join(named, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        return True
 
     for first, last, levels in rounds:
         leaves, ends = _leaves(known, first, last, levels)
         join_classes(leaves)
-    compared = False
-    for spread in (0.0, SPREAD):
-        leaves = _block_pairs(ends, known)
-        if not leaves.isEmpty():
-            join_classes(leaves, spread)
-            compared = True
-    if compared:
+    leaves = _block_pairs(ends, known)
+    if not leaves.isEmpty() and join_classes(leaves):
         join_classes(_leaves(known, *STRAYS)[0])
     rows = signed.select("id", "size").join(twins, "id", "left").withColumn("first", F.coalesce("first", "id"))
     final = rows.join(named.withColumnRenamed("id", "first"), "first", "left")
