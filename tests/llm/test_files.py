@@ -1,10 +1,12 @@
 import base64
 import hashlib
 import os
+import struct
 import zlib
 
 import numpy as np
 import pytest
+import zstandard
 
 from triplake.llm import kneser_ney, token_files, warc
 
@@ -48,7 +50,11 @@ def test_archives_round_trip(spark, tmp_dir):
         raw = (h or "").encode()
         first = last[h or ""]
         want.append((i, len(raw), base64.b32encode(hashlib.sha1(raw).digest()).decode(), "response" if first == i else "revisit", None if first == i else first))
-    assert sorted(tuple(r) for r in warc.read_archives(archives).collect()) == want
+    records = warc.read_archives(archives)
+    assert sorted(tuple(r) for r in warc.page_digests(records).collect()) == want
+    assert sorted(tuple(r) for r in warc.page_digests(warc.read_archives(archives, payloads=False)).collect()) == want
+    read = {r["record_id"]: (r["url"], bytes(r["payload"])) for r in records.collect()}
+    assert read == {f"<urn:page:{i}>": ("http://a/%0D%0AX:%20y" if i else None, (h or "").encode() if last[h or ""] == i else b"") for i, h in enumerate(html)}
     assert warc.read_archives(warc.write_archives(pages.limit(0), tmp_dir)).count() == 0
     path = archives.first()["path"].removeprefix("file:")
     with open(path, "rb") as f:
@@ -59,6 +65,38 @@ def test_archives_round_trip(spark, tmp_dir):
         list(warc.read_records(f"{tmp_dir}/cut"))
 
 
+def test_archives_of_other_writers_are_read(spark, tmp_dir):
+    # Made-up records: header names in any case, a folded and a repeated field.
+    page = b"HTTP/1.1 200 OK\r\ncontent-TYPE: text/html\r\nSet-Cookie: a\r\nSet-Cookie: b\r\n\r\n<p>page</p>\r\n\r\n"
+
+    def record(kind, block, more=""):
+        head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-RECORD-ID: <urn:uuid:{kind}>\r\n{more}content-length:{len(block)}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
+
+    digest = base64.b32encode(hashlib.sha1(b"<p>page</p>\r\n\r\n").digest()).decode()
+    http = "Content-Type: application/http;\r\n msgtype=response\r\nWARC-Target-URI: http://a/\r\n"
+    records = [record("warcinfo", b"software: x\r\n"), record("response", page, http + f"WARC-Payload-Digest: sha1:{digest}\r\n"), record("metadata", b"")]
+    trained = zstandard.train_dictionary(4096, [b"WARC/1.0 %d made up for the test %d" % (i, i * i) for i in range(2000)])
+    packed = zstandard.ZstdCompressor().compress(trained.as_bytes())
+    with_dictionary = zstandard.ZstdCompressor(dict_data=trained)
+    files = {
+        "packed": struct.pack("<II", 0x184D2A5D, len(packed)) + packed + b"".join(map(with_dictionary.compress, records)),
+        "plain": b"".join(map(zstandard.ZstdCompressor().compress, records)),
+        "empty": b"",
+    }
+    for name, content in files.items():
+        with open(f"{tmp_dir}/{name}", "wb") as f:
+            f.write(content)
+    for name in ("packed", "plain"):
+        got = {r["record_type"]: r for r in warc.read_archives(spark.createDataFrame([(f"{tmp_dir}/{name}",)], "path string")).collect()}
+        assert {k: bytes(r["payload"]) for k, r in got.items()} == {"warcinfo": b"software: x\r\n", "response": b"<p>page</p>\r\n\r\n", "metadata": b""}
+        assert (got["response"]["url"], got["response"]["record_id"]) == ("http://a/", "<urn:uuid:response>")
+        assert got["response"]["http_headers"] == {"content-type": "text/html", "set-cookie": "a, b"}
+    assert not list(warc.read_records(f"{tmp_dir}/empty"))
+    with pytest.raises(ValueError):
+        warc.parse_record(records[1].replace(b"<p>page", b"<p>pagE"))
+
+
 def test_language_model_probabilities_add_up(spark, tmp_dir):
     texts = spark.createDataFrame([("a b a c",), ("b a",), (None,), ("a b d",)], "text string")
     model = kneser_ney.train(texts, tmp_dir)

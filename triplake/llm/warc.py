@@ -5,6 +5,9 @@ on the archive's own first records. Every record follows as a frame of its
 own, so a reader can start at any record. Of pages with the same payload one
 record carries it in full (``response``); the others are ``revisit`` records
 that hold the HTTP headers and refer to it.
+
+The reader takes archives of other writers as well: records of any type and
+id, header names in any case, a dictionary that is compressed itself or none.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import zstandard
@@ -26,10 +30,14 @@ from triplake.llm.tables import settle
 from triplake.session import work_dir
 
 DICTIONARY_FRAME = 0x184D2A5D
+ZSTANDARD_FRAME = b"\x28\xb5\x2f\xfd"
 DICTIONARY_BYTES = 16 << 10
 SAMPLE_BYTES = 1 << 20
 ARCHIVE_BYTES = 512 << 20
 READ_BYTES = 64 << 10
+# Records that a reading task hands over at once, and their payloads' bytes.
+BATCH_RECORDS = 4096
+BATCH_BYTES = 16 << 20
 LEVEL = 3
 
 
@@ -106,14 +114,17 @@ def read_records(path: str) -> Iterator[bytes]:
     """The records of an archive, one frame at a time."""
     store, inner = locate(path)
     with store.open_input_stream(inner) as f:
-        magic, size = struct.unpack("<II", f.read(8))
-        if magic != DICTIONARY_FRAME:
-            raise ValueError(f"{path} does not start with a dictionary frame")
-        trained = f.read(size)
-        if len(trained) != size:
-            raise ValueError(f"{path} is cut off in its dictionary")
+        start = f.read(8)
+        magic, size = struct.unpack("<II", start) if len(start) == 8 else (None, 0)
+        trained, held = b"", start
+        if magic == DICTIONARY_FRAME:
+            trained, held = f.read(size), b""
+            if len(trained) != size:
+                raise ValueError(f"{path} is cut off in its dictionary")
+            if trained.startswith(ZSTANDARD_FRAME):
+                trained = zstandard.ZstdDecompressor().decompressobj().decompress(trained)
         unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(trained) if trained else None)
-        held, frame, parts = f.read(READ_BYTES), None, []
+        held, frame, parts = held or f.read(READ_BYTES), None, []
         while held:
             frame = frame or unpacker.decompressobj()
             parts.append(frame.decompress(held))
@@ -127,40 +138,63 @@ def read_records(path: str) -> Iterator[bytes]:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-
-
-def parse_record(raw: bytes) -> tuple[int, int, str, str, int | None]:
-    """Page id, payload size, digest, type and page referred to of a record,
-    after checking its version, lengths and digest."""
+    """Header fields by lower-case name; repeated ones are joined by commas."""
+    fields: dict[str, str] = {}
+    for line in re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]:
+        name, colon, value = line.partition(":")
+        if colon:
+            name, value = name.strip().lower(), value.strip()
+            fields[name] = f"{fields[name]}, {value}" if name in fields else value
+    return fields
+
+
+def parse_record(raw: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
+    """Header fields, HTTP header fields and payload of a record.
+
+    Its version, its length and, where it carries the payload, a SHA-1 digest
+    in base32 are checked. The payload of a record that is not HTTP is its
+    whole block.
+    """
     head, _, rest = raw.partition(b"\r\n\r\n")
     fields = _fields(head)
     block, end = rest[:-4], rest[-4:]
-    if not head.startswith(b"WARC/1.1\r\n") or end != b"\r\n\r\n" or len(block) != int(fields["Content-Length"]):
+    if not head.startswith(b"WARC/1.") or end != b"\r\n\r\n" or str(len(block)) != fields.get("content-length"):
         raise ValueError("a record's version or length is wrong")
+    if not fields.get("content-type", "").lower().startswith("application/http"):
+        return fields, {}, block
     http, _, payload = block.partition(b"\r\n\r\n")
-    size, digest = int(_fields(http)["Content-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">"))
-    if fields["WARC-Type"] == "response":
-        if len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-            raise ValueError("a payload does not match its length or digest")
-        return page("WARC-Record-ID"), size, digest, "response", None
-    return page("WARC-Record-ID"), size, digest, "revisit", page("WARC-Refers-To")
-
-
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
+    sent = _fields(http)
+    kind, _, digest = fields.get("warc-payload-digest", "").partition(":")
+    # Writers disagree on whether the digest of a chunked payload covers the chunk marks.
+    checked = kind.lower() == "sha1" and len(digest) == 32 and fields.get("warc-type") != "revisit" and "transfer-encoding" not in sent
+    if checked and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest.upper():
+        raise ValueError("a payload does not match its digest")
+    return fields, sent, payload
+
+
+_HEADERS = pa.map_(pa.string(), pa.string())
+
+
+def _read(payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        headers, http, payload = zip(*rows)
+        named = [pa.array([h.get(f"warc-{n}") for h in headers], pa.string()) for n in ("record-id", "type", "target-uri", "refers-to")]
+        maps = [pa.array([list(h.items()) for h in part], _HEADERS) for part in (headers, http)]
+        names = ["record_id", "record_type", "url", "refers_to", "headers", "http_headers", "payload"]
+        return pa.record_batch([*named, *maps, pa.array(payload, pa.binary())], names)
+
     for batch in batches:
         for path in batch.column("path").to_pylist():
-            rows = []
+            rows, size = [], 0
             for raw in read_records(path):
-                rows.append(parse_record(raw))
-                if len(rows) == 4096:
-                    yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-                    rows = []
+                headers, http, payload = parse_record(raw)
+                rows.append((headers, http, payload if payloads else None))
+                size += len(payload) if payloads else 0
+                if len(rows) == BATCH_RECORDS or size >= BATCH_BYTES:
+                    yield packed(rows)
+                    rows, size = [], 0
             if rows:
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+                yield packed(rows)
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str | None = None) -> DataFrame:
@@ -182,12 +216,33 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
     return settle(rows.mapInArrow(_written(folder, date), "path string, records bigint"), "archives")
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
-    """One row per record of the archives."""
-    spread = archives.repartition(max(1, archives.count()))
-    return spread.mapInArrow(_read, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint")
+def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
+    """One row per record of the archives whose ``path`` is listed.
+
+    Returns ``record_id``, ``record_type``, ``url``, ``refers_to``, all header
+    fields of the record and of its HTTP part by lower-case name, and the
+    ``payload``, which is empty for revisits. Without ``payloads`` it is
+    checked but left null. A damaged archive raises an error.
+    """
+    spread = archives.select("path").repartition(max(1, archives.count()))
+    fields = "headers map<string,string>, http_headers map<string,string>"
+    return spread.mapInArrow(partial(_read, payloads), f"record_id string, record_type string, url string, refers_to string, {fields}, payload binary")
+
+
+def page_digests(records: DataFrame) -> DataFrame:
+    """Page id, payload size and digest, type and page referred to of the
+    records that ``write_archives`` wrote."""
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).cast("bigint")
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.col("http_headers")["content-length"].cast("bigint").alias("payload_bytes"),
+        F.substring_index(F.col("headers")["warc-payload-digest"], ":", -1).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
 
 
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all ``pages`` as archives and read them back."""
-    return read_archives(write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), work_dir(spark, "archives")))
+    archives = write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), work_dir(spark, "archives"))
+    return page_digests(read_archives(archives, payloads=False))
