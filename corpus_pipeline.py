@@ -23,8 +23,8 @@ from triplake.session import work_dir
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose id is not among ``doc_id`` of ``unwanted``."""
-    listed = settle(unwanted.select(F.col("doc_id").alias("_unwanted_id")).distinct(), "unwanted-documents")
-    return docs.join(listed, F.col("doc_id") == F.col("_unwanted_id"), "left_anti")
+    listed = settle(unwanted.select("doc_id").distinct(), "unwanted-documents")
+    return docs.join(listed, docs["doc_id"] == listed["doc_id"], "left_anti")
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -106,10 +106,13 @@ def mix_positions(
 
 
 def mixed(documents: DataFrame, positions: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents, all columns, sorted by position; null ids come last."""
-    place = positions.select(F.col("id").alias("_mix_id"), F.col("position").alias("_mix_position"))
-    joined = documents.join(place, F.col(id_col) == F.col("_mix_id"), "left")
-    return joined.orderBy(F.col("_mix_position").asc_nulls_last()).drop("_mix_id", "_mix_position")
+    """The documents, all columns, sorted by position; null ids come last.
+
+    Every row stays once: rows that repeat an id share its first position.
+    """
+    place = positions.groupBy("id").agg(F.min("position").alias("position"))
+    rows = documents.select(F.col(id_col).alias("of"), F.struct("*").alias("document"))
+    return rows.join(place, F.col("of") == F.col("id"), "left").orderBy(F.col("position").asc_nulls_last()).select("document.*")
 
 
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
