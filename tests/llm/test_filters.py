@@ -1,5 +1,6 @@
 import os
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -37,6 +38,21 @@ def test_toxicity_of_held_out_texts(spark, sf_dir):
     assert rows.predicted[rows.toxic == 1].mean() > 0.8 and rows.predicted[rows.toxic == 0].mean() < 0.02
 
 
+def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda labelled, languages: labelled)
+    documents = spark.range(9000).selectExpr("id AS doc_id", "concat('w', id) AS text", "CAST(NULL AS string) AS lang")
+    labels = documents.selectExpr("doc_id", "int(doc_id % 9 = 0) AS toxic")
+    learnt = {r["id"] for r in toxicity.learn_toxicity(documents, labels).select("id").collect()}
+    assert learnt == {i for i in range(9000) if zlib.crc32(str(i).encode()) % 3 != 1}
+
+
+def test_centroids_are_the_middle_of_all_texts(spark):
+    rows = spark.createDataFrame([("der die das", "de"), ("the of and", "en"), ("the of it", "en"), (None, "en"), ("x", None)], "text string, label string")
+    start = language.fit_languages(rows.limit(2).toArrow(), centroids=1)
+    model, whole = language.refit_languages(start, rows), language.fit_languages(rows.limit(3).toArrow(), centroids=1)
+    assert np.allclose(model.idf, whole.idf) and np.allclose(model.centroids, whole.centroids, atol=1e-6)
+
+
 def test_toxic_rows_go_and_others_keep_their_columns(spark):
     # Made-up texts with one made-up insult.
     rng = np.random.default_rng(3)

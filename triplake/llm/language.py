@@ -10,16 +10,17 @@ farther from that centroid than almost all sample texts of the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.llm.sampling import labelled_sample
-from triplake.llm.tables import share_of
+from triplake.llm.tables import SUMS, added, share_of, sums_batch
 from triplake.llm.words import pieces, text_buffer
 
 PLACES = 4096
@@ -27,6 +28,8 @@ CENTROIDS = 3
 SAMPLE_PER_LANGUAGE = 600
 ROWS_AT_ONCE = 256
 REJECT_SHARE = 0.001
+# Passes over all texts that move the centroids.
+PASSES = 2
 UNKNOWN = "und"
 
 # Lower-case ASCII letters, keep other letters' bytes, and read digits, signs
@@ -59,6 +62,11 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
+def _idf(holders: np.ndarray, texts: float) -> np.ndarray:
+    """Weight of each n-gram place, which ``holders`` of the texts have."""
+    return (np.log((1 + texts) / (1 + holders)) + 0.1).astype(np.float32)
+
+
 @dataclass
 class LanguageModel:
     names: list[str]
@@ -98,7 +106,7 @@ def fit_languages(sample: pa.Table, centroids: int = CENTROIDS) -> LanguageModel
     labels = np.array(sample.column("label").to_pylist(), object)
     counts = [ngram_counts(p.column("text")) for b in sample.to_batches(ROWS_AT_ONCE) for p in pieces(b, "text", 1 << 18)]
     x = np.concatenate([*counts, np.zeros((0, PLACES), np.float32)])
-    idf = (np.log((1 + len(x)) / (1 + (x > 0).sum(axis=0))) + 0.1).astype(np.float32)
+    idf = _idf((x > 0).sum(axis=0), len(x))
     x = _unit(np.log1p(x) * idf)
     names = sorted(set(labels))
     centres, owner, allowed = [], [], []
@@ -113,6 +121,52 @@ def fit_languages(sample: pa.Table, centroids: int = CENTROIDS) -> LanguageModel
     return LanguageModel(names, idf, np.array(centres, np.float32), np.array(owner), np.array(allowed))
 
 
+def refit_languages(model: LanguageModel, texts: DataFrame) -> LanguageModel:
+    """The model with the weights of its n-grams and its centroids taken from
+    all ``text, label`` rows.
+
+    The given centroids are only where the clustering starts: each pass gives
+    every text to the nearest centroid of its own language and moves the
+    centroids to the middle of their texts.
+    """
+    if not model.names:
+        return model
+    rows = texts.where("text is not null").where(F.col("label").isin(model.names)).select("text", "label")
+
+    def summed(count: Callable[[LanguageModel, np.ndarray, np.ndarray], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
+        shared = texts.sparkSession.sparkContext.broadcast(model)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total: dict[int, np.ndarray] = {}
+            place = {name: i for i, name in enumerate(shared.value.names)}
+            for batch in batches:
+                for i in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    for p in pieces(batch.slice(i, ROWS_AT_ONCE), "text", 1 << 20):
+                        label = np.array([place[x] for x in p.column("label").to_pylist()])
+                        for piece, sums in count(shared.value, ngram_counts(p.column("text")), label).items():
+                            total[piece] = total.get(piece, 0) + sums
+            yield sums_batch(TaskContext.get().partitionId(), total)
+
+        return added(rows.mapInArrow(run, SUMS))
+
+    def held(_: LanguageModel, counts: np.ndarray, label: np.ndarray) -> dict[int, np.ndarray]:
+        return {0: np.append((counts > 0).sum(axis=0), len(counts)).astype(np.float64)}
+
+    def members(model: LanguageModel, counts: np.ndarray, label: np.ndarray) -> dict[int, np.ndarray]:
+        x = _unit(np.log1p(counts) * model.idf)
+        nearest = np.where(model.owner == label[:, None], x @ model.centroids.T, -1).argmax(axis=1)
+        return {int(i): x[nearest == i].sum(axis=0, dtype=np.float64) for i in np.unique(nearest)}
+
+    seen = summed(held).get(0)
+    if seen is None:
+        return model
+    model = replace(model, idf=_idf(seen[:-1], seen[-1]))
+    for _ in range(PASSES):
+        middle = summed(members)
+        model = replace(model, centroids=_unit(np.array([middle.get(i, c) for i, c in enumerate(model.centroids)])).astype(np.float32))
+    return model
+
+
 def identify(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, lang_pred, score, rejected`` for every document.
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from triplake.session import work_dir
 
+SUMS = "piece int, task int, sums binary"
+
 
 def settle(rows: DataFrame, name: str) -> DataFrame:
     """Write rows to the cluster's shared work folder and read them back.
@@ -28,6 +30,33 @@ def share_of(key: str, parts: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % F.lit(parts)
 
 
+def added(rows: DataFrame) -> dict[int, np.ndarray]:
+    """Sum of the arrays of each ``piece``, of the columns ``SUMS``.
+
+    Every task hands over one array of doubles for each piece. They are added
+    on the executors, in the order of ``task``, so a repeated run gives the
+    same sums; the driver receives one array for each piece.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, sums in zip(batch.column("piece").to_pylist(), batch.column("sums")):
+                part = np.frombuffer(sums.as_buffer(), np.float64)
+                total[piece] = total[piece] + part if piece in total else part.copy()
+        for piece, sums in total.items():
+            yield sums_batch(0, {piece: sums})
+
+    met = rows.repartition("piece").sortWithinPartitions("piece", "task").mapInArrow(add, SUMS)
+    return {r["piece"]: np.frombuffer(r["sums"], np.float64) for r in met.collect()}
+
+
+def sums_batch(task: int, pieces: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """One task's arrays, by piece, as a batch of the columns ``SUMS``."""
+    blobs = [np.asarray(x, np.float64).tobytes() for x in pieces.values()]
+    return pa.record_batch([pa.array(list(pieces), pa.int32()), pa.array([task] * len(pieces), pa.int32()), pa.array(blobs, pa.binary())], ["piece", "task", "sums"])
+
+
 def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Whole groups from batches sorted by integer ``keys``.
 

@@ -140,12 +140,14 @@ def split_words(texts: pa.Array, lower: bool = True, stem_bytes: int = 0, stops:
     )
 
 
-def pieces(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about ``max_bytes``."""
+def pieces(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20, max_rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of at most ``max_rows`` rows whose texts hold about
+    ``max_bytes``."""
     _, at = text_buffer(batch.column(column))
     lo = 0
     while lo < batch.num_rows:
         hi = max(lo + 1, int(np.searchsorted(at, at[lo] + max_bytes, side="right")) - 1)
+        hi = min(hi, lo + max_rows)
         yield batch.slice(lo, hi - lo)
         lo = hi
 
