@@ -137,3 +137,10 @@ def test_a_payload_cannot_imitate_the_end_of_an_object(spark):
     rows = spark.createDataFrame([(0, i, p) for i, p in enumerate(payloads)], "partition int, offset bigint, value string")
     assert {r["offset"]: r["key"] for r in ev.decode_events(rows).collect()} == {0: None, 1: None, 2: "a", 3: None, 4: None}
     assert {r["offset"] for r in ev.quarantine_events(rows).collect()} == {0, 1, 3, 4}
+
+
+def test_a_payload_is_not_parsed_again_for_every_field(spark):
+    messages = spark.createDataFrame([('{"key": "a", "fare_amount": "NaN"}',)], "value string")
+    plan = ev.decode_events(messages, keep=[])._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the typed fields, and once as text where a number may be "NaN".
+    assert plan.count("from_json(") == 2

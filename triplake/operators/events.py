@@ -53,13 +53,18 @@ def decode_trip(text: Column) -> Column:
     """Parse one JSON payload into a trip struct (null unless it is one object).
 
     In a double field the quoted text ``"NaN"`` counts as a number and any
-    other quoted text as null.
+    other quoted text as null. The parsed payload is bound to a lambda's
+    variable: a generator would parse it again for every field otherwise.
     """
-    trip, plain = parse_object(text, TRIP_SCHEMA), parse_object(text, TRIP_TEXT_SCHEMA)
-    nan = lambda f: F.coalesce(trip[f], F.when(plain[f] == "NaN", F.lit(float("nan"))))
-    fields = [(nan(f) if f in DOUBLE_FIELDS else trip[f]).alias(f) for f in TRIP_FIELDS]
-    plain_fields = F.when(trip.isNotNull(), F.struct(*[trip[f].alias(f) for f in TRIP_FIELDS]))
-    return F.when(text.contains('"NaN"') & trip.isNotNull(), F.struct(*fields)).otherwise(plain_fields)
+    bound = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))
+    nan = lambda trip, plain, f: F.coalesce(trip[f], F.when(plain[f] == "NaN", F.lit(float("nan"))))
+
+    def fields(trip: Column) -> Column:
+        read = F.struct(*[trip[f].alias(f) for f in TRIP_FIELDS])
+        repaired = lambda plain: F.struct(*[(nan(trip, plain, f) if f in DOUBLE_FIELDS else trip[f]).alias(f) for f in TRIP_FIELDS])
+        return F.when(trip.isNotNull(), F.when(text.contains('"NaN"'), bound(parse_object(text, TRIP_TEXT_SCHEMA), repaired)).otherwise(read))
+
+    return bound(parse_object(text, TRIP_SCHEMA), fields)
 
 
 def decode_events(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
