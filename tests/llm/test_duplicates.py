@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 
+from triplake.llm import near_documents as search
 from triplake.llm.near_documents import joining_links, maybe_near, near_documents, sketches
 from triplake.llm.near_vectors import near_vectors
 
@@ -95,6 +96,28 @@ def test_copies_near_their_original_only_form_one_class(spark):
     assert near_documents(docs).where("kept").count() == 1
 
 
+def test_alike_documents_that_are_not_near_keep_few_rows(spark, monkeypatch):
+    # Made-up texts: 200 words, of which every copy has eight others, far apart.
+    rng = random.Random(6)
+    texts = []
+    for i in range(600):
+        copy = [f"w{k}" for k in range(200)]
+        for k in range(8):
+            copy[25 * k + rng.randrange(3, 22)] = f"n{i}-{k}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " end"])), "doc_id bigint, text string")
+    written, settle = [], search.settle
+
+    def counted(rows, name):
+        table = settle(rows, name)
+        written.extend([table.count()] if name == "path-nodes" else [])
+        return table
+
+    monkeypatch.setattr(search, "settle", counted)
+    assert near_documents(docs).where("not kept").count() == 1
+    assert sum(written) <= 12 * len(texts)
+
+
 def test_many_equal_vectors_count_without_being_paired(spark):
     # Made-up vectors: many copies of one, a scaled copy, a near one and a far one.
     base, near, far = [1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [3.0, -1.0, 0.0]

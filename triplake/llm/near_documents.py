@@ -7,21 +7,19 @@ documents form classes.
 Search. Every document carries minima of its set under several hash
 functions. A tree starts with one of them: documents with the same minimum
 share a node, which two documents do with a probability equal to their
-similarity. A small node is compared exhaustively. In a large node each
-document goes on along further minima, chosen by the node itself; on average
-1 / 0.75 of them, so a pair at the limit stays together in about one child
-per level while less similar documents part. Independent trees raise the
-recall.
-
-Large groups of alike documents never part, however deep the path. So a
-node still large at the end of its path is dealt into blocks of bounded size
-that share a few pivot documents, which connects such a group in time linear in its size. Trees run
-in rounds: a node whose documents already belong to one class is done, and in
-one that is mostly of one class only the others are still compared.
-A group can hang together by a few documents only, such as an original whose
-copies are not near each other. Nodes that are still large and of several
-classes after all rounds are therefore compared in full, every block with
-every other, except for what is already in the largest class.
+similarity. Independent trees raise the recall.
+
+The first trees connect large groups of alike documents: a large node is dealt
+into blocks of bounded size that share a few pivot documents, which takes time
+linear in its size.
+
+The other trees find what is left. All documents of a node are compared, block
+by block, except for two of its largest class. Documents that are alike, but
+not near, hardly part along a path, so that every further level would only
+multiply their rows; comparing their sketches takes less. Only in a node with
+too many pairs each document goes on along further minima, chosen by the node
+itself; on average 1 / 0.75 of them, so a pair at the limit stays together in
+about one child per level while less similar documents part.
 
 Confirmation. Minima only select pairs, and a finer sketch of the sets drops
 those that are clearly less similar before their texts are read. Every link is confirmed on the full
@@ -58,11 +56,15 @@ NODE = 128
 PIVOTS = 2
 # Documents of one block where a large node is compared in full.
 BLOCK = 512
-# Trees of each round and the levels that their paths may have.
-ROUNDS = ((0, 3, 1), (3, 12, 5))
-# After full comparisons that joined classes: brings those whose paths left
-# such a class to it.
-STRAYS = (12, 20, 1)
+# Pairs of documents that a node compares in full before its documents go on.
+NODE_PAIRS = 1 << 26
+# Trees that connect large groups, and those of the search with the levels that
+# their paths may have.
+GROUPING = (0, 3)
+SEARCH = (3, 12, 5)
+# After comparisons that joined classes: brings those whose paths left such a
+# class to it.
+STRAYS = (12, 20)
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -225,6 +227,12 @@ def _confirmed(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
+def _roots(docs: DataFrame, first: int, last: int) -> DataFrame:
+    """Each document in the root nodes of the trees ``first`` .. ``last``."""
+    roots = F.array(*[F.xxhash64(F.lit(t), F.get("minima", F.lit(t))) for t in range(first, last)])
+    return docs.select("id", "component", F.explode(roots).alias("node"))
+
+
 def _chosen(node: Column, minima: str = "minima") -> Column:
     """Children of a node for one document: one further minimum, and a second
     one in a third of the nodes."""
@@ -233,69 +241,51 @@ def _chosen(node: Column, minima: str = "minima") -> Column:
     return F.when(F.pmod(F.xxhash64(node, F.lit(-1)), F.lit(3)) == 0, F.array(child(0), child(1))).otherwise(F.array(child(0)))
 
 
-def _leaves(docs: DataFrame, first: int, last: int, levels: int) -> tuple[DataFrame, DataFrame]:
-    """Leaves ``node, block, id, component`` of the trees ``first`` .. ``last``,
-    and ``node, id`` of the nodes still large where their paths end."""
-    roots = F.array(*[F.xxhash64(F.lit(t), F.get("minima", F.lit(t))) for t in range(first, last)])
-    rows = docs.select("id", "component", F.explode(roots).alias("node"))
-    leaves = None
-    for level in range(levels):
-        chance = lambda p: F.xxhash64("id", "node", F.lit(p))
-        pivots = [F.min_by("id", chance(p)).alias(f"pivot{p}") for p in range(PIVOTS)]
-        nodes = (
-            rows.groupBy("node")
-            .agg(
-                F.count(F.lit(1)).alias("members"),
-                F.min("component").alias("low"),
-                F.max("component").alias("high"),
-                F.min_by("component", chance(0)).alias("lead"),
-                *pivots,
-            )
-            .where("low != high")
-            .withColumn("blocks", F.ceil(F.col("members") / NODE))
-            .drop("low", "high", "members")
-        )
-        mixed = settle(rows.join(nodes, "node"), "path-nodes")
-        # Most of a large node is often one class. The few other documents then
-        # meet all of it, and the node is done.
-        others = mixed.where("blocks > 1").groupBy("node").agg(F.count_if(F.col("component") != F.col("lead")).alias("others"))
-        mixed = mixed.join(others, "node", "left").withColumn("few", F.coalesce(F.col("others") <= NODE, F.lit(True)))
-        pivot = F.array(*[f"pivot{p}" for p in range(PIVOTS)])
-        everywhere = F.array_contains(pivot, F.col("id")) | (F.col("few") & (F.col("component") != F.col("lead")))
-        blocks = F.when(everywhere, F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).otherwise(
-            F.array(F.pmod(F.xxhash64("id", "node"), F.col("blocks")))
-        )
-        # A large node that goes on is compared where its paths end.
-        ends = F.lit(level + 1 == levels) | F.col("few")
-        here = mixed.where(ends).select("node", F.explode(blocks).alias("block"), "id", "component")
-        leaves = here if leaves is None else leaves.unionByName(here)
-        large = mixed.where("not few").select("id", "component", "node")
-        if level + 1 == levels or large.isEmpty():
-            break
-        rows = large.join(docs.select("id", "minima"), "id").select("id", "component", F.explode(_chosen(F.col("node"))).alias("node")).distinct()
-    return leaves, large.select("node", "id")
+def _pivot_leaves(docs: DataFrame, first: int, last: int) -> DataFrame:
+    """Leaves ``node, block, id, component`` of root nodes dealt into blocks of
+    bounded size, which share a few pivots."""
+    rows = _roots(docs, first, last)
+    chance = lambda p: F.xxhash64("id", "node", F.lit(p))
+    pivots = F.array(*[F.min_by("id", chance(p)) for p in range(PIVOTS)]).alias("pivots")
+    nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"), pivots)
+    nodes = nodes.where("low != high").select("node", "pivots", F.ceil(F.col("members") / NODE).alias("blocks"))
+    own = F.array(F.pmod(F.xxhash64("id", "node"), F.col("blocks")))
+    every = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    blocks = F.when(F.array_contains("pivots", F.col("id")), every).otherwise(own)
+    return rows.join(nodes, "node").select("node", F.explode(blocks).alias("block"), "id", "component")
 
 
-def _block_pairs(ends: DataFrame, known: DataFrame) -> DataFrame:
-    """Leaves in which every two documents of a node meet, unless both are of
-    its largest class."""
-    rows = settle(ends.join(known.select("id", "component"), "id"), "large-nodes")
-    classes = rows.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
-    lead = F.max_by("component", F.struct("n", "component")).alias("lead")
-    nodes = classes.groupBy("node").agg(lead, F.max("n").alias("alike"), F.sum("n").alias("members")).where("alike < members")
+def _met_blocks() -> Column:
+    """Blocks of one document of a node in which every two documents meet,
+    unless both are of the node's largest class ``lead``."""
     # Blocks of the other documents come first, then those of the largest class.
-    nodes = nodes.select("node", "lead", F.ceil((F.col("members") - F.col("alike")) / BLOCK).alias("others"), F.ceil(F.col("alike") / BLOCK).alias("rest"))
-    others, rest, leads = F.col("others"), F.col("rest"), F.col("component") == F.col("lead")
-    chance = F.xxhash64("id", "node")
+    others, rest = F.ceil(F.col("others") / BLOCK), F.ceil((F.col("members") - F.col("others")) / BLOCK)
+    leads, chance = F.col("component") == F.col("lead"), F.xxhash64("id", "node")
     own = F.when(leads, others + F.pmod(chance, rest)).otherwise(F.pmod(chance, others))
     met = F.sequence(F.lit(0).cast("bigint"), F.when(leads, others).otherwise(others + rest) - 1)
-    pairs = F.transform(met, lambda b: F.least(F.col("own"), b) * (others + rest) + F.greatest(F.col("own"), b))
-    return rows.join(nodes, "node").withColumn("own", own).select("node", F.explode(pairs).alias("block"), "id", "component")
+    pairs = F.transform(met, lambda b: F.least(own, b) * (others + rest) + F.greatest(own, b))
+    return F.when(F.col("members") <= BLOCK, F.array(F.lit(0).cast("bigint"))).otherwise(pairs)
+
+
+def _full_leaves(docs: DataFrame, first: int, last: int, levels: int) -> tuple[DataFrame, bool]:
+    """Leaves ``node, block, id, component`` in which all documents of a node
+    meet, and whether some documents went on along paths before."""
+    rows, leaves = _roots(docs, first, last), None
+    for level in range(levels):
+        classes = rows.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+        lead = F.max_by("component", F.struct("n", "component")).alias("lead")
+        nodes = classes.groupBy("node").agg(lead, F.sum("n").alias("members"), (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
+        mixed = settle(rows.join(nodes, "node"), "path-nodes")
+        ends = F.lit(level + 1 == levels) | (F.col("others") <= NODE) | (F.col("others") * F.col("members") <= NODE_PAIRS)
+        here = mixed.where(ends).select("node", F.explode(_met_blocks()).alias("block"), "id", "component")
+        leaves = here if leaves is None else leaves.unionByName(here)
+        large = mixed.where(~ends).select("id", "component", "node")
+        if level + 1 == levels or large.isEmpty():
+            return leaves, level > 0
+        rows = large.join(docs.select("id", "minima"), "id").select("id", "component", F.explode(_chosen(F.col("node"))).alias("node")).distinct()
 
 
-def near_documents(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, rounds: tuple = ROUNDS
-) -> DataFrame:
+def near_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """One row per document with its set size and class.
 
     Returns ``id_col``, ``n_shingles``, ``component_id`` (smallest id of the
@@ -339,12 +329,10 @@ def near_documents(
         known = single.join(named, "id", "left").withColumn("component", F.coalesce("component", "id"))
         return True
 
-    for first, last, levels in rounds:
-        leaves, ends = _leaves(known, first, last, levels)
-        join_classes(leaves)
-    leaves = _block_pairs(ends, known)
-    if not leaves.isEmpty() and join_classes(leaves):
-        join_classes(_leaves(known, *STRAYS)[0])
+    join_classes(_pivot_leaves(known, *GROUPING))
+    leaves, parted = _full_leaves(known, *SEARCH)
+    if join_classes(leaves) and parted:
+        join_classes(_pivot_leaves(known, *STRAYS))
     rows = signed.select("id", "size").join(twins, "id", "left").withColumn("first", F.coalesce("first", "id"))
     final = rows.join(named.withColumnRenamed("id", "first"), "first", "left")
     component = F.coalesce("component", "first")
