@@ -118,6 +118,17 @@ def test_alike_documents_that_are_not_near_keep_few_rows(spark, monkeypatch):
     assert sum(written) <= 12 * len(texts)
 
 
+def test_texts_to_confirm_are_picked_before_they_are_shuffled(spark, monkeypatch):
+    docs = spark.range(20_000).selectExpr("id", "string(id) AS text")
+    asked = spark.range(0, 20_000, 50).union(spark.range(10))
+    wanted = {r["id"] for r in asked.collect()}
+    found = [r["id"] for r in search._marked(docs, asked).collect()]
+    assert wanted <= set(found) and len(found) == len(set(found)) < 1.1 * len(wanted)
+    # With too few bits, other rows pass, but none is lost.
+    monkeypatch.setattr(search, "MARKS", 2)
+    assert wanted <= {r["id"] for r in search._marked(docs, asked).collect()}
+
+
 def test_many_equal_vectors_count_without_being_paired(spark):
     # Made-up vectors: many copies of one, a scaled copy, a near one and a far one.
     base, near, far = [1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [3.0, -1.0, 0.0]

@@ -58,6 +58,8 @@ PIVOTS = 2
 BLOCK = 512
 # Pairs of documents that a node compares in full before its documents go on.
 NODE_PAIRS = 1 << 26
+# Words of 64 bits that mark the texts to confirm: at most some 25 MB in all.
+MARKS = 1 << 19
 # Trees that connect large groups, and those of the search with the levels that
 # their paths may have.
 GROUPING = (0, 3)
@@ -227,6 +229,20 @@ def _confirmed(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
+def _marked(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``id`` is in ``asked``, and a few others.
+
+    Every id sets one of a fixed number of bits, so that what is broadcast stays
+    bounded; the more ids there are, the more other rows pass.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(64 * MARKS))
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    marks = asked.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    placed = docs.withColumn("place", place)
+    held = (F.shiftright("place", 6) == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return placed.join(F.broadcast(marks), held, "left_semi").drop("place")
+
+
 def _roots(docs: DataFrame, first: int, last: int) -> DataFrame:
     """Each document in the root nodes of the trees ``first`` .. ``last``."""
     roots = F.array(*[F.xxhash64(F.lit(t), F.get("minima", F.lit(t))) for t in range(first, last)])
@@ -319,8 +335,9 @@ def near_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         same = teams.groupBy("team", "node").agg(F.bit_xor(F.xxhash64("id")).alias("who"), F.count(F.lit(1)).alias("n"))
         once = same.groupBy("team", "who", "n").agg(F.min("node").alias("node")).select("team", "node")
         asked = settle(teams.join(once, ["team", "node"]), "groups-to-confirm")
-        # The list grows with the corpus, so it is never broadcast.
-        texts = asked.hint("merge").join(given, "id").repartition("team", "node").sortWithinPartitions("team", "node")
+        # The list grows with the corpus, so it is never broadcast; marks of it keep
+        # most texts that nobody asks for out of the shuffle.
+        texts = asked.hint("merge").join(_marked(given, asked), "id").repartition("team", "node").sortWithinPartitions("team", "node")
         found = settle(texts.mapInArrow(partial(_confirmed, percent), "a bigint, b bigint"), "document-links")
         if found.isEmpty():
             return False
