@@ -2,6 +2,7 @@ import base64
 import hashlib
 import os
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -40,6 +41,19 @@ def test_any_token_is_read_by_its_place(tmp_dir):
     assert file.tokens(places).tolist() == ids[places].tolist() and file.doc_ids.to_pylist() == [5, None]
 
 
+def test_token_files_are_written_without_copies_of_all_ids():
+    ids = np.random.default_rng(1).integers(0, 49_000, 1 << 20, np.uint32)
+    whole = b"".join(token_files.dump([5], np.array([len(ids)]), ids))
+    cut = np.split(ids, [0, 1001, 300_000, 600_000])
+    assert b"".join(token_files.dump([5], np.array([len(ids)]), *cut)) == whole
+    tracemalloc.start()
+    for _ in token_files.dump([5], np.array([len(ids)]), *cut):
+        pass
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2 * ids.nbytes
+
+
 def test_archives_round_trip(spark, tmp_dir):
     html = ["<p>a</p>", None, "", "<p>a</p>", "\u00e9" * 50_000, "<p>b</p>"]
     pages = spark.createDataFrame([(i, "http://a/\r\nX: y" if i else None, h, "z") for i, h in enumerate(html)], "page_id bigint, url string, html string, digest string")

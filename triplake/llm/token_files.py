@@ -39,6 +39,8 @@ MAGIC = b"DACTOK01"
 # Tokens that a task holds before it writes a file, and words that it remembers.
 FILE_TOKENS = 1 << 23
 KNOWN_WORDS = 700_000
+# Bytes of text that are encoded at once; the arrays for it take many times as much.
+PIECE_BYTES = 1 << 20
 END_ID = 1
 
 
@@ -119,29 +121,33 @@ class WordEncoder:
         return ids, np.diff(upto[words.first + np.arange(len(words.first))])
 
 
-def _padded(values: np.ndarray) -> bytes:
-    raw = values.tobytes()
-    return raw + bytes(-len(raw) % 8)
+def _padding(size: int) -> bytes:
+    return bytes(-size % 8)
 
 
-def dump(doc_ids: list[int | None], lengths: np.ndarray, ids: np.ndarray) -> Iterator[bytes]:
-    """The parts of a token file."""
-    levels = max(1, (int(ids.max()).bit_length() + 7) // 8) if len(ids) else 1
-    yield MAGIC + np.array([len(doc_ids), len(ids), levels], np.int64).tobytes()
+def dump(doc_ids: list[int | None], lengths: np.ndarray, *ids: np.ndarray) -> Iterator[bytes]:
+    """The parts of a token file. The ids may come in several arrays, which are
+    cut into chunks one by one, so that no second copy of all ids is needed."""
+    size = sum(map(len, ids))
+    levels = max([1, *((int(x.max(initial=0)).bit_length() + 7) // 8 for x in ids)])
+    yield MAGIC + np.array([len(doc_ids), size, levels], np.int64).tobytes()
     yield np.array([d or 0 for d in doc_ids], np.int64).tobytes()
-    yield _padded(np.array([d is None for d in doc_ids], np.uint8))
+    yield bytes(d is None for d in doc_ids) + _padding(len(doc_ids))
     yield np.cumsum(lengths).astype(np.int64).tobytes()
     for level in range(levels):
-        yield np.array([len(ids)], np.int64).tobytes()
-        yield _padded((ids & np.uint32(255)).astype(np.uint8))
-        ids = ids >> np.uint32(8)
+        size = sum(map(len, ids))
+        yield np.array([size], np.int64).tobytes()
+        for x in ids:
+            yield x.astype(np.uint8).tobytes()  # keeps the lowest eight bits
+        yield _padding(size)
         if level + 1 < levels:
-            more = ids > 0
-            marks = np.frombuffer(_padded(np.packbits(more, bitorder="little")), np.uint64)
+            bits = np.packbits(np.concatenate([x > 255 for x in ids]), bitorder="little").tobytes()
+            marks = np.frombuffer(bits + _padding(len(bits)), np.uint64)
             yield marks.tobytes()
             counts = np.bitwise_count(marks).astype(np.uint32)
-            yield _padded(np.cumsum(counts, dtype=np.uint32) - counts)
-            ids = ids[more]
+            before = (np.cumsum(counts, dtype=np.uint32) - counts).tobytes()
+            yield before + _padding(len(before))
+            ids = [x[x > 255] >> np.uint32(8) for x in ids]
 
 
 class TokenFile:
@@ -195,7 +201,7 @@ def _written(folder: str, tokenizer_file: str, end_id: int, file_tokens: int):
         def flush() -> pa.RecordBatch:
             out, path = create(folder, "tokens")
             with out:
-                for x in dump(docs, np.concatenate(lengths), np.concatenate(ids)):
+                for x in dump(docs, np.concatenate(lengths), *ids):
                     out.write(x)
             return pa.record_batch(
                 [pa.array([task], pa.int64()), pa.array([part], pa.int64()), pa.array([path]), pa.array([held], pa.int64())],
@@ -203,7 +209,7 @@ def _written(folder: str, tokenizer_file: str, end_id: int, file_tokens: int):
             )
 
         for batch in batches:
-            for p in pieces(batch, "text"):
+            for p in pieces(batch, "text", PIECE_BYTES):
                 more, sizes = encoder.encode(p.column("text"), end_id)
                 docs += p.column("id").to_pylist()
                 lengths.append(sizes)

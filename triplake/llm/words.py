@@ -142,7 +142,9 @@ def split_words(texts: pa.Array, lower: bool = True, stem_bytes: int = 0, stops:
 
 def pieces(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20, max_rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of at most ``max_rows`` rows whose texts hold about
-    ``max_bytes``."""
+    ``max_bytes``. Memory of earlier batches goes back to the system, since a
+    worker process outlives its tasks."""
+    pa.default_memory_pool().release_unused()
     _, at = text_buffer(batch.column(column))
     lo = 0
     while lo < batch.num_rows:
